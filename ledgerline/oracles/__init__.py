@@ -1,0 +1,24 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each ``.sql`` file beside the query's code is named for what it computes; ``load_oracles``
+maps query names to their SQL text.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+# Query name -> SQL file (relative to the package), for queries with reference SQL.
+ORACLE_FILES = {
+    "prepare_facts": "plans/prepare_facts.sql",
+}
+
+
+def load_oracles() -> dict[str, str]:
+    out = {}
+    for name, rel in ORACLE_FILES.items():
+        with open(os.path.join(_HERE, rel)) as fh:
+            out[name] = fh.read()
+    return out

@@ -71,13 +71,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """A hash of this package's source, so persisted results never outlive the code that made them."""
+    if not _CODE_VERSION:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        for dirpath, _, files in sorted(os.walk(pkg)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(dirpath, name), "rb") as fh:
+                        h.update(name.encode())
+                        h.update(fh.read())
+        _CODE_VERSION.append(h.hexdigest()[:12])
+    return _CODE_VERSION[0]
+
+
 def input_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
-    """A short stable key for a set of input tables.
+    """A short stable key for a set of input tables and the code reading them.
 
-    Combines the folder with an order-independent content hash of each table, computed by
-    a Spark aggregate, so that persisted results are reused only for the same input.
+    Combines the folder, the package version hash and an order-independent content hash of
+    each table (a Spark aggregate), so that persisted results are reused only for the same
+    input and code.
     """
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir, code_version()]
     for name in tables:
         df = spark.read.parquet(f"{data_dir}/{name}.parquet")
         row = df.agg(F.count(F.lit(1)).alias("n"),
