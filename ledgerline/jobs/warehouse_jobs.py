@@ -12,7 +12,7 @@ from ..plans.prepare import prepare_facts as prepare_rows
 from ..plans.prepare import prepared_before_imputation, keep_rule, rejection_reason, conform_lines
 from ..plans.warehouse import loaded_warehouse, warehouse_for
 from ..operators.quantiles import median_decimal
-from ..operators.ranking import first_per_key
+from ..operators.ranking import first_rows, line_position
 from ..session import work_root
 from ..sources.tables import batch_order, read_table, with_load_order
 
@@ -201,11 +201,10 @@ def reload_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(raw: DataFrame, load_batches: DataFrame) -> DataFrame:
     """Every landed line without a prepared fact of its own, with the first failed rule."""
     lines = rejection_reason(keep_rule(with_load_order(conform_lines(raw), load_batches)))
-    firsts = (first_per_key(lines.where("keep").select("_tid", "batch_id", "line_no", "load_seq"),
-                            ["_tid"], ["load_seq", "line_no"])
-              .select("_tid", F.col("batch_id").alias("_fb"), F.col("line_no").alias("_fl")))
-    j = lines.join(firsts, "_tid", "left")
-    dup = F.col("keep") & ~((F.col("batch_id") == F.col("_fb")) & (F.col("line_no") == F.col("_fl")))
+    kept = lines.where("keep").select("_tid", "batch_id", "line_no", line_position().alias("_pos"))
+    firsts = first_rows(kept, ["_tid"], "_pos").select("batch_id", "line_no", F.lit(True).alias("_first"))
+    j = lines.join(firsts, ["batch_id", "line_no"], "left")
+    dup = F.col("keep") & F.col("_first").isNull()
     reason = F.when(dup, F.lit("duplicate_id")).otherwise(F.col("reason"))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("batch_id", "line_no", "transaction_id", "reason"))

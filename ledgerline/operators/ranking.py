@@ -28,6 +28,9 @@ def global_row_number(df: DataFrame, order, name: str = "row_num",
     """
     spark = df.sparkSession
     cols = _order_cols(order)
+    if partitions == 1:
+        # The caller vouches that the input is small (a bounded lookup): one ordered task.
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n_parts, *cols)
               .sortWithinPartitions(*cols)
@@ -61,6 +64,29 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     return best.select(*keys, *[F.col("_first")[c].alias(c) for c in others])
 
 
+def first_rows(df: DataFrame, keys, order: str, within=()) -> DataFrame:
+    """Keep, per key, the row with the smallest ``order``; ``order`` must be unique within ``within``.
+
+    A hash aggregate finds the smallest ``order`` of each key (combined map-side, so a hot
+    key shrinks before the shuffle), then a semi-join on (``within``, ``order``) keeps those
+    rows. That join key identifies single rows, so a hot key cannot concentrate it.
+    NULL keys form one group.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    within = list(within)
+    firsts = df.groupBy(*keys).agg(F.min(order).alias(order)).select(*within, order)
+    return df.join(firsts, [*within, order], "left_semi")
+
+
+def line_position(seq: str = "load_seq", line: str = "line_no") -> Column:
+    """One long ordering landed lines by (load sequence, line number): seq * 2^40 + line.
+
+    Unique across batches because each batch has one load sequence number and line numbers
+    are unique within a file (up to 2^40 lines per file).
+    """
+    return F.col(seq).cast("long") * F.lit(1 << 40) + F.col(line).cast("long")
+
+
 def row_numbers_within(df: DataFrame, keys, order, name: str = "row_num") -> DataFrame:
     """1-based row number within each key group, for bounded groups (top-k, small sets)."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import parsing as P
-from ..operators.ranking import first_per_key
+from ..operators.ranking import first_rows
 
 SNAPSHOT_COLUMNS = ["batch_id", "customer_id", "recency", "frequency", "monetary", "r_score",
                     "f_score", "m_score", "rfm_score", "segment", "value_tier"]
@@ -20,7 +20,7 @@ def prepare_rfm_snapshot(rfm_lines: DataFrame) -> DataFrame:
     monetary keeps only digits, '.' and '-' before parsing.
     """
     lines = rfm_lines.withColumn("_cid", P.blank_to_null("customer_id")).where(F.col("_cid").isNotNull())
-    first = first_per_key(lines, ["batch_id", "_cid"], ["line_no"])
+    first = first_rows(lines, ["batch_id", "_cid"], "line_no", within=["batch_id"])
     return first.select(
         F.col("batch_id").cast("long").alias("batch_id"),
         F.col("_cid").alias("customer_id"),

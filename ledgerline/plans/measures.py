@@ -171,10 +171,14 @@ def monthly_branch_revenue(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").cast("long").alias("customers"))
 
 
-def approx_monthly_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per month: HyperLogLog++ estimate of distinct customers and exact distinct orders."""
+def approx_monthly_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per month: an HLL sketch estimate of distinct customers and exact distinct orders.
+
+    ``lg_config_k`` = 14 gives about 0.8% relative standard error with a fixed 16K-bucket
+    sketch per group, merged map-side; the sketches are mergeable across months or shards.
+    """
     return sales.groupBy(C.month_label("transaction_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("long").alias("customers_approx"),
         F.count_distinct("transaction_id").cast("long").alias("orders"))
 
 

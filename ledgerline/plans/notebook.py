@@ -28,7 +28,7 @@ from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
 from ..operators.quantiles import box_stats, median_decimal, tertile_edges, approx_tertile_edges, tier_by_edges
-from ..operators.ranking import first_per_key, global_row_number, row_numbers_within, stable_hash_unit
+from ..operators.ranking import first_rows, global_row_number, line_position, row_numbers_within, stable_hash_unit
 from ..session import checkpointed
 from ..sources.tables import with_load_order
 from .prepare import conform_lines
@@ -62,10 +62,10 @@ def parse_lines(raw: DataFrame, load_batches: DataFrame) -> DataFrame:
 def deduplicate(parsed: DataFrame) -> DataFrame:
     """Rule 4: exact duplicates, then repeated transaction ids, then missing customers."""
     data = schemas.TX_DATA_COLUMNS
-    order = ["load_seq", "line_no"]
-    exact = first_per_key(parsed, data, order)
-    by_id = first_per_key(exact, ["transaction_id"], order)
-    return by_id.where(F.col("customer_id").isNotNull())
+    lines = parsed.withColumn("_pos", line_position())
+    exact = first_rows(lines, data, "_pos")
+    by_id = first_rows(exact, ["transaction_id"], "_pos")
+    return by_id.where(F.col("customer_id").isNotNull()).drop("_pos")
 
 
 def exact_duplicates_dropped(parsed: DataFrame) -> DataFrame:

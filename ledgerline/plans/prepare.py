@@ -25,7 +25,7 @@ from .. import schemas
 from ..functions import categories as cat
 from ..functions import parsing as P
 from ..operators.quantiles import group_medians
-from ..operators.ranking import first_per_key
+from ..operators.ranking import first_rows, line_position
 from ..sources.tables import with_load_order
 
 FACT_COLUMNS = [f.name for f in schemas.PREPARED_FACTS.fields]
@@ -76,10 +76,13 @@ def prepared_before_imputation(raw: DataFrame, load_batches: DataFrame,
                                per_batch: bool = False) -> DataFrame:
     """Rules 1-3: one standardised row per transaction id, prices not yet imputed."""
     lines = keep_rule(with_load_order(conform_lines(raw), load_batches))
-    kept = lines.where("keep")
-    keys = ["batch_id", "_tid"] if per_batch else ["_tid"]
-    first = first_per_key(kept, keys, ["load_seq", "line_no"])
-    return standardise(first)
+    # Standardise before deduplicating: the typed row is narrower than the landed text, so
+    # the shuffle that finds each id's first line moves less data.
+    std = standardise(lines.where("keep"))
+    if per_batch:
+        return first_rows(std, ["batch_id", "transaction_id"], "line_no", within=["batch_id"])
+    first = first_rows(std.withColumn("_pos", line_position()), ["transaction_id"], "_pos")
+    return first.drop("_pos")
 
 
 def impute(facts: DataFrame, per_batch: bool = False) -> DataFrame:

@@ -8,7 +8,9 @@ Storage layout under one root folder (Parquet everywhere, no in-place updates):
   S-th loaded batch. A load writes the next snapshot and the commit switches to it.
 * ``core/fact_transactions/seq=S`` and ``mart/fact_sales|dim_date/seq=S``: rows appended by
   the S-th batch (append-only tables; readers prune to committed partitions).
-* ``mart/dim_product|dim_branch|branch|dim_customer/seq=S``: published dimension copies.
+* ``mart.dim_product|dim_branch|branch|dim_customer``: published without copying. A
+  committed snapshot is immutable, so the commit of batch S publishes core snapshot S as
+  the mart's dimensions (the whole customer history is never rewritten just to publish).
 * ``_commits/seq=S``: the load report of the S-th batch, written last. A batch is loaded
   exactly when its commit record exists, so a run stopped anywhere resumes after the last
   commit, and loading a committed batch again is a no-op.
@@ -28,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..functions import calendar as C
-from ..operators.ranking import first_per_key, global_row_number
+from ..operators.ranking import first_rows, global_row_number
 from ..operators.scd2 import changed_keys, close_versions
 from ..session import completed_write, input_key, path_exists, work_root
 from ..sources.tables import load_plan, read_table
@@ -39,10 +41,13 @@ SNAPSHOT_TABLES = {
     ("core", "dim_product"): schemas.DIM_PRODUCT,
     ("core", "dim_branch"): schemas.DIM_BRANCH,
     ("core", "dim_customer"): schemas.DIM_CUSTOMER,
-    ("mart", "dim_product"): schemas.DIM_PRODUCT,
-    ("mart", "dim_branch"): schemas.DIM_BRANCH,
-    ("mart", "branch"): schemas.DIM_BRANCH,
-    ("mart", "dim_customer"): schemas.DIM_CUSTOMER,
+}
+# Mart dimensions published as the committed core snapshot of the same name.
+PUBLISHED_DIMENSIONS = {
+    ("mart", "dim_product"): ("core", "dim_product"),
+    ("mart", "dim_branch"): ("core", "dim_branch"),
+    ("mart", "branch"): ("core", "dim_branch"),
+    ("mart", "dim_customer"): ("core", "dim_customer"),
 }
 APPEND_TABLES = {
     ("core", "fact_transactions"): schemas.FACT_TRANSACTIONS,
@@ -85,20 +90,34 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seq: int | None = None
 
     # ----------------------------------------------------------------- storage helpers
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def commits(self) -> DataFrame:
-        p = f"{self.root}/_commits"
-        if not path_exists(self.spark, p):
+        """The load report of every committed batch."""
+        if self.committed_seq() == 0:
             return self.spark.createDataFrame([], schemas.LOAD_REPORT)
-        return self.spark.read.schema(schemas.LOAD_REPORT).parquet(p)
+        p = f"{self.root}/_commits"
+        return (self.spark.read.schema(schemas.LOAD_REPORT).parquet(p)
+                .where(F.col("seq") <= self.committed_seq()))
 
     def committed_seq(self) -> int:
-        row = self.commits().agg(F.max("seq").alias("s")).first()
-        return int(row["s"] or 0)
+        """The number of committed batches, from the commit folders' success markers."""
+        if self._seq is None:
+            jvm = self.spark.sparkContext._jvm
+            base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+            fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            seqs = [0]
+            if fs.exists(base):
+                for st in fs.listStatus(base):
+                    name = st.getPath().getName()
+                    if name.startswith("seq=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                        seqs.append(int(name[4:]))
+            self._seq = max(seqs)
+        return self._seq
 
     def committed_batches(self) -> set[int]:
         return {int(r["batch_id"]) for r in self.commits().select("batch_id").collect()}
@@ -130,6 +149,8 @@ class Warehouse:
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The committed state of any core or mart table."""
+        if (layer, table) in PUBLISHED_DIMENSIONS:
+            return self.snapshot(*PUBLISHED_DIMENSIONS[(layer, table)])
         if (layer, table) in SNAPSHOT_TABLES:
             return self.snapshot(layer, table)
         return self.appended(layer, table)
@@ -149,7 +170,8 @@ class Warehouse:
         for layer in ("stage", "core", "mart"):
             self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
             self.spark.sql(f"CREATE DATABASE {layer}")
-        for (layer, table), schema in {**STAGE_TABLES, **SNAPSHOT_TABLES, **APPEND_TABLES}.items():
+        published = {k: SNAPSHOT_TABLES[v] for k, v in PUBLISHED_DIMENSIONS.items()}
+        for (layer, table), schema in {**STAGE_TABLES, **SNAPSHOT_TABLES, **published, **APPEND_TABLES}.items():
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(f"CREATE TABLE {layer}.{table} ({cols}) USING parquet "
                            f"LOCATION '{self.path(layer, table)}/_empty'")
@@ -171,67 +193,76 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------------------ loads
-    def load_batch(self, batch: Batch) -> dict:
-        """Load one staged batch: dimensions, facts, mart, checks, then the commit."""
+    def key_maxima(self, seq: int) -> dict:
+        """Largest surrogate keys in use after commit ``seq`` (kept in its commit record)."""
+        if seq == 0:
+            return {"max_product_id": 0, "max_branch_id": 0, "max_customer_sk": 0}
+        row = self.commits().where(F.col("seq") == seq).first()
+        return {k: int(row[k]) for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
+
+    def load_batch(self, batch: Batch, staged: dict | None = None, keys: dict | None = None) -> dict:
+        """Load one staged batch: dimensions, facts, mart, checks, then the commit.
+
+        ``staged`` carries the staged line counts and ``keys`` the key maxima of the previous
+        commit when the caller already knows them.
+        """
         spark, seq, prev = self.spark, batch.seq, batch.seq - 1
+        keys = keys or self.key_maxima(prev)
         ts = F.lit(batch.load_ts).cast("timestamp_ntz")
         manifest = spark.createDataFrame([(batch.batch_id, batch.load_ts)],
                                          "batch_id long, load_ts timestamp_ntz")
         raw = self.staged("raw_transactions", batch.batch_id)
         rfm = self.staged("raw_rfm", batch.batch_id)
+        staged = staged or {"raw_transactions": raw.count(), "raw_rfm": rfm.count()}
         prepared = prepare_facts(raw, manifest, per_batch=True, keep_lineage=True).persist()
         try:
-            return self._load_prepared(batch, seq, prev, ts, raw, rfm, prepared)
+            return self._load_prepared(batch, seq, prev, ts, rfm, prepared, staged, keys)
         finally:
             prepared.unpersist()
 
-    def _load_prepared(self, batch, seq, prev, ts, raw, rfm, prepared) -> dict:
+    def _snapshot_path(self, table: str, seq: int) -> str:
+        return f"{self.path('core', table)}/seq={seq}"
+
+    def _load_prepared(self, batch, seq, prev, ts, rfm, prepared, staged, keys) -> dict:
         # Dimensions first, so that a fact never points at an unpublished key.
-        products = self._next_products(prev, prepared)
-        self._write(products, f"{self.path('core', 'dim_product')}/seq={seq}")
-        branches = self._next_branches(prev, prepared)
-        self._write(branches, f"{self.path('core', 'dim_branch')}/seq={seq}")
-        customers, opened = self._next_customers(prev, rfm, prepared, ts, batch)
-        cust_path = f"{self.path('core', 'dim_customer')}/seq={seq}"
-        self._write(customers, cust_path)
-        customers = self.spark.read.schema(schemas.DIM_CUSTOMER).parquet(cust_path)
-        self._check_dimensions(seq)
+        self._write(self._next_products(prev, prepared, keys["max_product_id"]),
+                    self._snapshot_path("dim_product", seq))
+        self._write(self._next_branches(prev, prepared, keys["max_branch_id"]),
+                    self._snapshot_path("dim_branch", seq))
+        old = self.snapshot("core", "dim_customer", prev)
+        customers, opened = apply_rfm_snapshot(old, rfm, prepared, ts, batch.batch_id,
+                                               start_key=keys["max_customer_sk"])
+        self._write(customers, self._snapshot_path("dim_customer", seq))
+        small_maxima = self._check_dimensions(seq)
 
         facts = self._new_facts(prev, prepared, batch, seq)
         fact_path = f"{self.path('core', 'fact_transactions')}/seq={seq}"
         self._write(facts, fact_path)
         facts = self.spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(fact_path)
 
-        # Publish the mart: dimension copies, then new sales and dates.
-        for name, src in (("dim_product", ("core", "dim_product")), ("dim_branch", ("core", "dim_branch")),
-                          ("dim_customer", ("core", "dim_customer"))):
-            self._write(self.spark.read.schema(SNAPSHOT_TABLES[src])
-                        .parquet(f"{self.path(*src)}/seq={seq}"),
-                        f"{self.path('mart', name)}/seq={seq}")
-        self._write(self.spark.read.schema(schemas.DIM_BRANCH)
-                    .parquet(f"{self.path('core', 'dim_branch')}/seq={seq}").distinct(),
-                    f"{self.path('mart', 'branch')}/seq={seq}")
+        # Publish the mart: the new core snapshots become its dimensions at commit; new sales and dates.
         self._write(self._sales(facts, seq), f"{self.path('mart', 'fact_sales')}/seq={seq}")
         self._write(self._new_dates(facts, prev), f"{self.path('mart', 'dim_date')}/seq={seq}")
 
         report = {
             "batch_id": int(batch.batch_id), "load_ts": batch.load_ts, "seq": int(seq),
-            "lines_read": raw.count(), "rfm_lines_read": rfm.count(),
-            "facts_prepared": prepared.count(),
-            "facts_inserted": facts.count(), "versions_opened": opened,
+            "lines_read": int(staged["raw_transactions"]), "rfm_lines_read": int(staged["raw_rfm"]),
+            "facts_prepared": prepared.count(), "facts_inserted": facts.count(), "versions_opened": opened,
+            "max_product_id": small_maxima["product"], "max_branch_id": small_maxima["branch"],
+            "max_customer_sk": keys["max_customer_sk"] + opened,
         }
         self._write(self.spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1),
                     f"{self.root}/_commits/seq={seq}")
+        self._seq = seq
         return report
 
     # -------------------------------------------------------------------- dimensions
-    def _next_products(self, prev: int, prepared: DataFrame) -> DataFrame:
+    def _next_products(self, prev: int, prepared: DataFrame, start: int) -> DataFrame:
         """Insert new canonical products; overwrite base price with this batch's mean."""
         old = self.snapshot("core", "dim_product", prev)
         batch = (prepared.groupBy("product_name")
                  .agg(F.round(F.avg("price"), 2).cast(schemas.PRICE).alias("_bp")))
         j = old.join(batch, "product_name", "full")
-        start = _max_key(old, "product_id")
         # Canonical products are a fixed short list, so this window is over a handful of rows.
         w = Window.partitionBy(F.col("product_id").isNull()).orderBy("product_name")
         return (j.withColumn("product_id", F.coalesce(
@@ -239,38 +270,43 @@ class Warehouse:
                 .withColumn("base_price", F.coalesce("_bp", "base_price"))
                 .select(*[f.name for f in schemas.DIM_PRODUCT.fields]))
 
-    def _next_branches(self, prev: int, prepared: DataFrame) -> DataFrame:
+    def _next_branches(self, prev: int, prepared: DataFrame, start: int) -> DataFrame:
         """Insert unseen six-part branch combinations (NULL parts equal), first-seen coordinates."""
         old = self.snapshot("core", "dim_branch", prev)
         key = schemas.BRANCH_KEY
-        seen = first_per_key(prepared.where(F.col("branch").isNotNull())
-                             .select(*key, "lat", "lon", "line_no"), key, ["line_no"])
+        seen = first_rows(prepared.where(F.col("branch").isNotNull())
+                          .select(*key, "lat", "lon", "line_no"), key, "line_no")
         cond = [seen[c].eqNullSafe(old[c]) for c in key]
         new = seen.join(old, cond, "left_anti")
-        start = _max_key(old, "branch_id")
         numbered = global_row_number(new.select(*key, "lat", "lon"), [F.col(c).asc_nulls_first() for c in key],
                                      "_n", partitions=1)
         added = numbered.withColumn("branch_id", (F.lit(start) + F.col("_n")).cast("long"))
         cols = [f.name for f in schemas.DIM_BRANCH.fields]
         return old.select(*cols).unionByName(added.select(*cols))
 
-    def _next_customers(self, prev, rfm, prepared, ts, batch):
-        """Apply this batch's RFM snapshot to the Type 2 customer dimension."""
-        old = self.snapshot("core", "dim_customer", prev)
-        return apply_rfm_snapshot(old, rfm, prepared, ts, batch.batch_id)
-
-    def _check_dimensions(self, seq: int) -> None:
-        """Key checks on the new dimension snapshots; raise before anything is published."""
-        cust = self.spark.read.schema(schemas.DIM_CUSTOMER).parquet(
-            f"{self.path('core', 'dim_customer')}/seq={seq}")
-        prod = self.spark.read.schema(schemas.DIM_PRODUCT).parquet(
-            f"{self.path('core', 'dim_product')}/seq={seq}")
-        bad = (cust.groupBy("customer_id").agg(F.count_if("is_current").alias("c"))
-               .where("c <> 1").count())
-        dup = prod.groupBy("product_name").count().where("count > 1").count()
+    def _check_dimensions(self, seq: int) -> dict:
+        """Key checks on the new dimension snapshots, in one job; raise before anything is published.
+
+        Returns the largest product and branch keys of the snapshots (small tables).
+        """
+        cust = self.spark.read.schema(schemas.DIM_CUSTOMER).parquet(self._snapshot_path("dim_customer", seq))
+        prod = self.spark.read.schema(schemas.DIM_PRODUCT).parquet(self._snapshot_path("dim_product", seq))
+        branch = self.spark.read.schema(schemas.DIM_BRANCH).parquet(self._snapshot_path("dim_branch", seq))
+        bad_current = (cust.groupBy("customer_id").agg(F.count_if("is_current").alias("c"))
+                       .where("c <> 1").select(F.lit("customer_current").alias("k"), F.lit(1).alias("v")))
+        dup_product = (prod.groupBy("product_name").agg(F.count(F.lit(1)).alias("c"))
+                       .where("c > 1").select(F.lit("product_duplicate").alias("k"), F.lit(1).alias("v")))
+        maxima = (prod.select(F.lit("product").alias("k"), F.col("product_id").alias("v"))
+                  .unionByName(branch.select(F.lit("branch").alias("k"), F.col("branch_id").alias("v"))))
+        rows = (bad_current.unionByName(dup_product).unionByName(maxima)
+                .groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("m")).collect())
+        found = {r["k"]: r for r in rows}
+        bad = found["customer_current"]["n"] if "customer_current" in found else 0
+        dup = found["product_duplicate"]["n"] if "product_duplicate" in found else 0
         if bad or dup:
             raise IntegrityError(f"batch seq {seq}: {bad} customers without exactly one current "
                                  f"version, {dup} duplicate product names")
+        return {k: int(found[k]["m"]) if k in found else 0 for k in ("product", "branch")}
 
     # -------------------------------------------------------------------------- facts
     def _new_facts(self, prev: int, prepared: DataFrame, batch: Batch, seq: int) -> DataFrame:
@@ -330,18 +366,21 @@ class Warehouse:
         tx = read_table(self.spark, data_dir, "raw_transactions")
         rfm = read_table(self.spark, data_dir, "rfm_snapshots")
         done = self.committed_batches()
+        seq = self.committed_seq()
+        keys = None
         for rec in plan:
             if rec["batch_id"] in done:
                 continue
-            self.stage_batch(rec["batch_id"], tx, rfm)
-            seq = self.committed_seq() + 1
-            self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq))
+            staged = self.stage_batch(rec["batch_id"], tx, rfm)
+            seq += 1
+            report = self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq), staged, keys)
+            keys = {k: report[k] for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
             done.add(rec["batch_id"])
         return self.commits()
 
 
 def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame | None, load_ts,
-                       batch_id: int) -> tuple[DataFrame, int]:
+                       batch_id: int, start_key: int | None = None) -> tuple[DataFrame, int]:
     """The next customer dimension after one batch's RFM snapshot, and the versions opened.
 
     New or tier-changed customers get a version opened at ``load_ts`` (the old current
@@ -356,7 +395,7 @@ def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame
     closed = close_versions(old, opened, "customer_id", ts)
     geo = ["region", "branch", "department", "city", "country"]
     prev_loc = old.where("is_current").select("customer_id", *[F.col(c).alias(f"_p_{c}") for c in geo])
-    start = _max_key(old, "customer_sk")
+    start = _max_key(old, "customer_sk") if start_key is None else start_key
     numbered = global_row_number(opened, ["customer_id"], "_n")
     if prepared is not None:
         numbered = numbered.join(latest_location(prepared), "customer_id", "left")
@@ -398,8 +437,17 @@ def warehouse_for(spark: SparkSession, data_dir: str, fresh: str | None = None)
     return Warehouse(spark, f"{work_root(spark)}/warehouse/{key}{suffix}")
 
 
+_LOADED: dict[str, int] = {}
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse of ``data_dir`` with every landed batch loaded."""
+    """The warehouse of ``data_dir`` with every landed batch loaded.
+
+    Within one process, a warehouse already brought up to date is not checked again: its
+    folder is keyed by the input files, so new input means a new folder.
+    """
     wh = warehouse_for(spark, data_dir)
-    wh.load(data_dir)
+    if wh.root not in _LOADED:
+        wh.load(data_dir)
+        _LOADED[wh.root] = wh.committed_seq()
     return wh

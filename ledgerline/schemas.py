@@ -150,4 +150,7 @@ LOAD_REPORT = StructType([
     StructField("facts_prepared", LongType(), False),
     StructField("facts_inserted", LongType(), False),
     StructField("versions_opened", LongType(), False),
+    StructField("max_product_id", LongType(), False),
+    StructField("max_branch_id", LongType(), False),
+    StructField("max_customer_sk", LongType(), False),
 ])

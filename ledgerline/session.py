@@ -89,20 +89,40 @@ def code_version() -> str:
     return _CODE_VERSION[0]
 
 
+_INPUT_KEYS: dict[tuple, str] = {}
+
+
+def _file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, length, modification time) of every data file under ``path`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def input_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A short stable key for a set of input tables and the code reading them.
 
-    Combines the folder, the package version hash and an order-independent content hash of
-    each table (a Spark aggregate), so that persisted results are reused only for the same
-    input and code.
+    Combines the folder, the package version hash and each table's file listing (names,
+    sizes, modification times: file-system metadata, no Spark job), so that persisted
+    results are reused only for the same input files and code.
     """
+    cache_key = (data_dir, tables)
+    if cache_key in _INPUT_KEYS:
+        return _INPUT_KEYS[cache_key]
     parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir, code_version()]
     for name in tables:
-        df = spark.read.parquet(f"{data_dir}/{name}.parquet")
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-        parts.append(f"{name}:{row['n']}:{row['h']}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        parts.append(f"{name}:{_file_listing(spark, f'{data_dir}/{name}.parquet')}")
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    _INPUT_KEYS[cache_key] = key
+    return key
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -6,9 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Tables with one row per landed line: their row-level parsing is the expensive part.
+LINE_TABLES = {"raw_transactions", "rfm_snapshots"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table, stored as ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LINE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores.
+
+    A small landed table written as one file (one row group) scans as a single task, so
+    its row-level parsing would run on one core. Such inputs are redistributed round-robin
+    over the default parallelism, a cheap shuffle at that size. A large input already
+    splits into many scan tasks and is left alone, so no extra shuffle happens at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def batch_order(load_batches: DataFrame) -> DataFrame:
