@@ -82,3 +82,18 @@ def at_risk_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cohort_retention(_mart(spark, data_dir)[0])
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.payment_method_mix(_mart(spark, data_dir)[0])
+
+
+def monthly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.monthly_product_revenue(_mart(spark, data_dir)[0])
+
+
+def rfm_snapshot_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered RFM segments (current customer versions) against segments recomputed from facts."""
+    from .warehouse_jobs import rfm_from_core_facts
+    dim = _mart(spark, data_dir)[1].where("is_current")
+    return M.segment_agreement(dim, rfm_from_core_facts(spark, data_dir))

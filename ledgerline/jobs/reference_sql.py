@@ -16,7 +16,8 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 
 WAREHOUSE_QUERIES = ["core_fact_transactions", "core_dim_customer_scd2", "mart_fact_sales", "core_dim_branch",
                      "validation_kpis", "kpi_overview", "segment_summary", "orphan_sales", "mart_dim_date",
-                     "revenue_by_product", "monthly_branch_revenue"]
+                     "revenue_by_product", "monthly_branch_revenue", "payment_method_mix",
+                     "monthly_product_revenue"]
 NOTEBOOK_QUERIES = ["notebook_clean_transactions", "notebook_rfm_segments", "weekday_revenue",
                     "product_totals_long", "price_band_mix", "rfm_code_distribution", "top_customers_per_segment",
                     "notebook_monthly_kpis", "daily_revenue_rolling", "notebook_cohort_retention"]

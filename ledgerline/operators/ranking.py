@@ -69,8 +69,8 @@ def first_rows(df: DataFrame, keys, order: str, within=()) -> DataFrame:
 
     A hash aggregate finds the smallest ``order`` of each key (combined map-side, so a hot
     key shrinks before the shuffle), then a semi-join on (``within``, ``order``) keeps those
-    rows. That join key identifies single rows, so a hot key cannot concentrate it.
-    NULL keys form one group.
+    rows. That join key identifies single rows (landed lines never repeat a batch and line
+    number), so a hot key cannot concentrate it. NULL keys form one group.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     within = list(within)

@@ -17,6 +17,13 @@ REVENUE_TYPE = "decimal(38,4)"
 AT_RISK = "At Risk"
 
 
+def _orders() -> Column:
+    """Distinct orders of mart rows: transaction_id is the mart's key (one row per id, checked
+    by the loader), so the count of rows is the distinct count without a second distinct
+    aggregate."""
+    return F.count(F.col("transaction_id")).cast("long")
+
+
 def line_revenue() -> Column:
     return F.col("quantity") * F.col("price")
 
@@ -46,7 +53,7 @@ def validation_kpis(sales: DataFrame, dim: DataFrame) -> DataFrame:
     completed = F.col("transaction_status") == "Completed"
     agg = s.agg(_revenue_sum(completed).alias("total_revenue"),
                 F.count_distinct(F.when(F.col("_ever_at_risk"), F.col("customer_id"))).alias("customers_at_risk"),
-                F.count_distinct(F.when(completed, F.col("transaction_id"))).alias("_orders"))
+                F.count(F.when(completed, F.col("transaction_id"))).alias("_orders"))
     return agg.select("total_revenue", F.col("customers_at_risk").cast("long"),
                       _ratio(F.col("total_revenue"), F.col("_orders")).alias("avg_order_value"))
 
@@ -54,7 +61,7 @@ def validation_kpis(sales: DataFrame, dim: DataFrame) -> DataFrame:
 def kpi_overview(sales: DataFrame) -> DataFrame:
     """Headline figures: revenue, orders, average order value, buying customers, ARPU."""
     agg = sales.agg(_revenue_sum().alias("total_revenue"),
-                    F.count_distinct("transaction_id").cast("long").alias("total_orders"),
+                    _orders().alias("total_orders"),
                     F.count_distinct("customer_id").cast("long").alias("customers"))
     return agg.select("total_revenue", "total_orders", "customers",
                       _ratio(F.col("total_revenue"), F.col("total_orders")).alias("average_order_value"),
@@ -64,7 +71,7 @@ def kpi_overview(sales: DataFrame) -> DataFrame:
 def revenue_by_product(sales: DataFrame) -> DataFrame:
     """Revenue, orders, order value and revenue share per product."""
     per = sales.groupBy("product_name").agg(
-        _revenue_sum().alias("revenue"), F.count_distinct("transaction_id").cast("long").alias("orders"))
+        _revenue_sum().alias("revenue"), _orders().alias("orders"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("product_name", "revenue", "orders",
                       _ratio(F.col("revenue"), F.col("orders"), False).alias("average_order_value"),
@@ -149,7 +156,7 @@ def customer_action_list(dim: DataFrame, segments=("At Risk", "Sleeping"), n: in
 
 def geo_category_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("country", "city", "product_name").agg(
-        _revenue_sum().alias("revenue"), F.count_distinct("transaction_id").cast("long").alias("orders"))
+        _revenue_sum().alias("revenue"), _orders().alias("orders"))
 
 
 def management_drilldown(sales: DataFrame) -> DataFrame:
@@ -167,7 +174,7 @@ def management_drilldown(sales: DataFrame) -> DataFrame:
 def monthly_branch_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy(C.month_label("transaction_date").alias("month"), "branch").agg(
         _revenue_sum().alias("revenue"),
-        F.count_distinct("transaction_id").cast("long").alias("orders"),
+        _orders().alias("orders"),
         F.count_distinct("customer_id").cast("long").alias("customers"))
 
 
@@ -179,7 +186,7 @@ def approx_monthly_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFra
     """
     return sales.groupBy(C.month_label("transaction_date").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("long").alias("customers_approx"),
-        F.count_distinct("transaction_id").cast("long").alias("orders"))
+        _orders().alias("orders"))
 
 
 def at_risk_customers_current(sales: DataFrame, dim: DataFrame) -> DataFrame:
@@ -200,7 +207,7 @@ def sliced_kpis(sales: DataFrame, dim: DataFrame, products=(), segments=(), regi
         if values:
             sel = sel & F.coalesce(F.col(colname).isin(*values), F.lit(False))
     agg = s.agg(_revenue_sum(sel).alias("revenue"), _revenue_sum().alias("_all"),
-                F.count_distinct(F.when(sel, F.col("transaction_id"))).cast("long").alias("orders"),
+                F.count(F.when(sel, F.col("transaction_id"))).cast("long").alias("orders"),
                 F.count_distinct(F.when(sel, F.col("customer_id"))).cast("long").alias("customers"))
     return agg.select("revenue", "orders",
                       _ratio(F.col("revenue"), F.col("orders")).alias("average_order_value"),
@@ -256,7 +263,7 @@ def role_filtered_kpis(sales: DataFrame, dim: DataFrame, users: DataFrame) -> Da
 
 def _visible_kpis(grouped, key: str) -> DataFrame:
     agg = grouped.agg(_revenue_sum().alias("revenue"),
-                      F.count_distinct("transaction_id").cast("long").alias("orders"),
+                      _orders().alias("orders"),
                       F.count_distinct(F.when(F.col("current_segment") == AT_RISK, F.col("customer_id")))
                       .cast("long").alias("customers_at_risk"))
     return agg.select(key, "revenue", "orders",
@@ -309,3 +316,45 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
                             ((F.col("_c") - 1) % 12 + 1).cast("int"))
     return cells.select(label.alias("cohort_month"), F.col("month_offset").cast("int"), "customers",
                         _ratio(F.col("customers"), size, False).alias("retention"))
+
+
+def payment_method_mix(sales: DataFrame) -> DataFrame:
+    """Completed revenue, orders and share of revenue per payment method (NULL is its own row)."""
+    per = sales.groupBy("payment_method").agg(
+        _revenue_sum().alias("revenue"), _orders().alias("orders"))
+    return per.select("payment_method", "revenue", "orders",
+                      _ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()), False)
+                      .alias("revenue_share"))
+
+
+def monthly_product_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue and orders per product and month, with the change against the previous calendar month.
+
+    The change is NULL when the product had no sales in the previous calendar month (or
+    their revenue was 0). The window runs over the aggregated (product, month) rows.
+    """
+    per = (sales.groupBy("product_name", C.month_label("transaction_date").alias("month"),
+                         C.month_ordinal("transaction_date").alias("_m"))
+           .agg(_revenue_sum().alias("revenue"), _orders().alias("orders")))
+    prev = F.max("revenue").over(Window.partitionBy("product_name").orderBy("_m").rangeBetween(-1, -1))
+    return per.select("product_name", "month", "revenue", "orders", prev.alias("previous_revenue")).select(
+        "product_name", "month", "revenue", "orders", "previous_revenue",
+        (F.lit(100.0) * (F.try_divide(F.col("revenue").cast("double"),
+                                      F.when(F.col("previous_revenue") != 0, F.col("previous_revenue"))
+                                      .cast("double")) - 1)).alias("change_pct"))
+
+
+def segment_agreement(delivered: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Customers per (delivered segment, recomputed segment); a side without the customer is NULL.
+
+    ``delivered`` has the current customer versions (customer_id, segment); ``recomputed``
+    has (customer_id, segment) from the warehouse's own facts. A full join on customer id,
+    then one aggregate over the segment pairs.
+    """
+    d = delivered.select("customer_id", F.col("segment").alias("delivered_segment"), F.lit(True).alias("_d"))
+    r = recomputed.select("customer_id", F.col("segment").alias("recomputed_segment"), F.lit(True).alias("_r"))
+    j = d.join(r, "customer_id", "full")
+    return (j.groupBy("delivered_segment", "recomputed_segment",
+                      F.coalesce("_d", F.lit(False)).alias("has_delivered"),
+                      F.coalesce("_r", F.lit(False)).alias("has_recomputed"))
+            .agg(F.count(F.lit(1)).cast("long").alias("customers")))

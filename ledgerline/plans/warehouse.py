@@ -91,6 +91,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seq: int | None = None
+        self._tables: dict[tuple, DataFrame] = {}
 
     # ----------------------------------------------------------------- storage helpers
     def path(self, layer: str, table: str) -> str:
@@ -148,12 +149,17 @@ class Warehouse:
                 .select(*[f.name for f in schema.fields]))
 
     def table(self, layer: str, table: str) -> DataFrame:
-        """The committed state of any core or mart table."""
-        if (layer, table) in PUBLISHED_DIMENSIONS:
-            return self.snapshot(*PUBLISHED_DIMENSIONS[(layer, table)])
-        if (layer, table) in SNAPSHOT_TABLES:
-            return self.snapshot(layer, table)
-        return self.appended(layer, table)
+        """The committed state of any core or mart table (the DataFrame is reused per commit)."""
+        key = (layer, table, self.committed_seq())
+        if key not in self._tables:
+            if (layer, table) in PUBLISHED_DIMENSIONS:
+                df = self.snapshot(*PUBLISHED_DIMENSIONS[(layer, table)])
+            elif (layer, table) in SNAPSHOT_TABLES:
+                df = self.snapshot(layer, table)
+            else:
+                df = self.appended(layer, table)
+            self._tables[key] = df
+        return self._tables[key]
 
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
@@ -437,17 +443,18 @@ def warehouse_for(spark: SparkSession, data_dir: str, fresh: str | None = None)
     return Warehouse(spark, f"{work_root(spark)}/warehouse/{key}{suffix}")
 
 
-_LOADED: dict[str, int] = {}
+_LOADED: dict[tuple, Warehouse] = {}
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse of ``data_dir`` with every landed batch loaded.
 
-    Within one process, a warehouse already brought up to date is not checked again: its
+    Within one session, a warehouse already brought up to date is not checked again: its
     folder is keyed by the input files, so new input means a new folder.
     """
     wh = warehouse_for(spark, data_dir)
-    if wh.root not in _LOADED:
+    key = (id(spark), wh.root)
+    if key not in _LOADED:
         wh.load(data_dir)
-        _LOADED[wh.root] = wh.committed_seq()
-    return wh
+        _LOADED[key] = wh
+    return _LOADED[key]

@@ -82,3 +82,14 @@ def test_activity_funnel_lists_every_bucket(spark):
     _, dim = _mart(spark)
     f = {r["bucket"]: r["customers"] for r in M.activity_funnel(spark, dim).collect()}
     assert f == {"0-30": 1, "31-60": 0, "61-90": 0, "91-180": 1, "181+": 0, "unknown": 1}
+
+
+def test_segment_agreement_counts_every_customer_once(spark):
+    delivered = spark.createDataFrame([("C1", "At Risk"), ("C2", "Champions"), ("C3", None)],
+                                      "customer_id string, segment string")
+    recomputed = spark.createDataFrame([("C1", "At Risk"), ("C2", "Sleeping"), ("C4", "Newbies")],
+                                       "customer_id string, segment string")
+    got = {(r["delivered_segment"], r["recomputed_segment"], r["has_delivered"], r["has_recomputed"]): r["customers"]
+           for r in M.segment_agreement(delivered, recomputed).collect()}
+    assert got == {("At Risk", "At Risk", True, True): 1, ("Champions", "Sleeping", True, True): 1,
+                   (None, None, True, False): 1, (None, "Newbies", False, True): 1}
