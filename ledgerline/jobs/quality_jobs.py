@@ -74,3 +74,14 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                .select(F.lit(None).cast("long").alias("batch_id"), "lines", "distinct_lines"))
     both = per_batch.select(F.col("batch_id").cast("long"), "lines", "distinct_lines").unionByName(overall)
     return both.withColumn("duplicates", F.col("lines") - F.col("distinct_lines"))
+
+
+def price_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of the prepared unit price, for spotting price outliers and typos."""
+    return profiling.histogram(prepare_facts(spark, data_dir), "price", bins)
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of prepared quantity, price and line amount."""
+    f = prepare_facts(spark, data_dir).withColumn("amount", F.col("quantity") * F.col("price"))
+    return profiling.correlations(f, ["quantity", "price", "amount"])

@@ -185,15 +185,19 @@ RELOAD_TABLES = [("core", "dim_product"), ("core", "dim_branch"), ("core", "dim_
 
 
 def reload_idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every batch into a fresh generation, load them all again, compare every table."""
-    import uuid
-    wh = warehouse_for(spark, data_dir, fresh=f"reload-{uuid.uuid4()}")
-    wh.load(data_dir)
+    """Load every batch, then run the whole load again, and compare every table.
+
+    The first load is the input's warehouse (every batch loaded from empty, possibly over
+    several resumed runs); the second pass offers every batch again through a fresh handle
+    on the same folder, which must change nothing.
+    """
+    wh = loaded_warehouse(spark, data_dir)
     first = {t: table_fingerprint(wh.table(*t)) for t in RELOAD_TABLES}
-    wh.load(data_dir)
+    again = warehouse_for(spark, data_dir)
+    again.load(data_dir)
     rows = []
     for t in RELOAD_TABLES:
-        second = table_fingerprint(wh.table(*t))
+        second = table_fingerprint(again.table(*t))
         rows.append((f"{t[0]}.{t[1]}", first[t][0], second[0], first[t] == second))
     return spark.createDataFrame(rows, "table_name string, rows_first long, rows_second long, unchanged boolean")
 

@@ -63,3 +63,40 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     per = long.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).cast("long").alias("lines"))
     total = df.agg(F.count(F.lit(1)).alias("t")).select("t").scalar()
     return per.withColumn("share", F.col("lines").cast("double") / total.cast("double"))
+
+
+def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
+    """Equal-width histogram of a numeric column: bin number, its bounds and row count.
+
+    The bounds come from one aggregate (min, max); rows are then counted per
+    ``width_bucket`` bin, so only one row per bin leaves each task.
+    """
+    v = F.col(column).cast("double")
+    bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = (hi - lo) / bins
+    b = F.least(F.width_bucket(v, lo, hi + F.when(width == 0, F.lit(1.0)).otherwise(F.lit(0.0)), F.lit(bins)),
+                F.lit(bins))
+    counted = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return counted.select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
+                          (lo + F.col("bin") * width).alias("upper"), "rows")
+
+
+def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns, from one aggregate."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    aggs = [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
+    wide = df.agg(*aggs)
+    spark = df.sparkSession
+    meta = spark.createDataFrame([(f"p{i}", a, b) for i, (a, b) in enumerate(pairs)],
+                                 "_k string, column_a string, column_b string")
+    long = wide.unpivot([], [f"p{i}" for i in range(len(pairs))], "_k", "correlation")
+    return meta.join(long, "_k").drop("_k")
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """One row: rows, distinct rows and exact duplicates (NULLs equal) of a table."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+                      F.count(F.lit(1)).cast("long").alias("distinct_rows")) \
+        .withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))

@@ -358,3 +358,14 @@ def segment_agreement(delivered: DataFrame, recomputed: DataFrame) -> DataFrame:
                       F.coalesce("_d", F.lit(False)).alias("has_delivered"),
                       F.coalesce("_r", F.lit(False)).alias("has_recomputed"))
             .agg(F.count(F.lit(1)).cast("long").alias("customers")))
+
+
+def cohort_matrix(retention: DataFrame, max_offset: int, value: str = "retention") -> DataFrame:
+    """The cohort table pivoted wide: one row per cohort, one column per month offset 0..max_offset.
+
+    The offsets are listed explicitly, so the pivot needs no extra pass to find them and the
+    width is bounded by ``max_offset``. Empty cells stay NULL.
+    """
+    return (retention.groupBy("cohort_month")
+            .pivot("month_offset", list(range(max_offset + 1)))
+            .agg(F.first(value)))
