@@ -60,6 +60,10 @@ STAGE_TABLES = {
 }
 
 
+# Largest row count numbered in a single ordered task (a proven bound: the count is exact).
+SINGLE_TASK_ROWS = 1_000_000
+
+
 class IntegrityError(RuntimeError):
     """A key check failed; the batch was not published."""
 
@@ -185,8 +189,9 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "namespace string, table_name string, columns int")
 
     # ---------------------------------------------------------------------- staging
-    def stage_batch(self, batch_id: int, tx_lines: DataFrame, rfm_lines: DataFrame) -> dict:
-        """Stage a batch's landed files as text, once. Returns staged line counts."""
+    def stage_batch(self, batch_id: int, tx_lines: DataFrame, rfm_lines: DataFrame,
+                    count: bool = True) -> dict:
+        """Stage a batch's landed files as text, once. Returns staged line counts if asked."""
         out = {}
         for table, lines, schema in (("raw_transactions", tx_lines, schemas.STAGE_RAW_TRANSACTIONS),
                                      ("raw_rfm", rfm_lines, schemas.STAGE_RAW_RFM)):
@@ -195,7 +200,8 @@ class Warehouse:
                 cols = [F.col(f.name).cast(f.dataType).alias(f.name)
                         for f in schema.fields if f.name != "batch_id"]
                 self._write(lines.where(F.col("batch_id") == batch_id).select(*cols), p)
-            out[table] = self.spark.read.parquet(p).count()
+            if count:
+                out[table] = self.spark.read.parquet(p).count()
         return out
 
     # ------------------------------------------------------------------------ loads
@@ -372,12 +378,20 @@ class Warehouse:
         tx = read_table(self.spark, data_dir, "raw_transactions")
         rfm = read_table(self.spark, data_dir, "rfm_snapshots")
         done = self.committed_batches()
+        pending = [rec for rec in plan if rec["batch_id"] not in done]
+        if not pending:
+            return self.commits()
+        # Lines per pending batch, one aggregate per landed table (one row per batch).
+        ids = [rec["batch_id"] for rec in pending]
+        counts = {}
+        for table, lines in (("raw_transactions", tx), ("raw_rfm", rfm)):
+            per = lines.where(F.col("batch_id").isin(ids)).groupBy("batch_id").count().collect()
+            counts[table] = {int(r["batch_id"]): int(r["count"]) for r in per}
         seq = self.committed_seq()
         keys = None
-        for rec in plan:
-            if rec["batch_id"] in done:
-                continue
-            staged = self.stage_batch(rec["batch_id"], tx, rfm)
+        for rec in pending:
+            self.stage_batch(rec["batch_id"], tx, rfm, count=False)
+            staged = {t: counts[t].get(int(rec["batch_id"]), 0) for t in counts}
             seq += 1
             report = self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq), staged, keys)
             keys = {k: report[k] for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
@@ -402,7 +416,10 @@ def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame
     geo = ["region", "branch", "department", "city", "country"]
     prev_loc = old.where("is_current").select("customer_id", *[F.col(c).alias(f"_p_{c}") for c in geo])
     start = _max_key(old, "customer_sk") if start_key is None else start_key
-    numbered = global_row_number(opened, ["customer_id"], "_n")
+    # The exact count is known: a modest set is numbered in one ordered task, a large one by
+    # the distributed range-partitioned row number.
+    small = n_opened <= SINGLE_TASK_ROWS
+    numbered = global_row_number(opened, ["customer_id"], "_n", partitions=1 if small else None)
     if prepared is not None:
         numbered = numbered.join(latest_location(prepared), "customer_id", "left")
     else:
