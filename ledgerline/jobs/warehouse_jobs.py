@@ -46,7 +46,7 @@ def stage_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tx, rfm = _t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "rfm_snapshots")
     lb = _t(spark, data_dir, "load_batches")
     for rec in lb.select("batch_id").collect():
-        wh.stage_batch(int(rec["batch_id"]), tx, rfm)
+        wh.stage_batch(int(rec["batch_id"]), tx, rfm, count=False)
     counts = None
     for kind, table in (("transactions", "raw_transactions"), ("rfm", "raw_rfm")):
         c = (spark.read.parquet(wh.path("stage", table))

@@ -28,7 +28,8 @@ from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
 from ..operators.quantiles import box_stats, median_decimal, tertile_edges, approx_tertile_edges, tier_by_edges
-from ..operators.ranking import first_rows, global_row_number, line_position, row_numbers_within, stable_hash_unit
+from ..operators.ranking import (first_rows, global_row_number, line_position, partitions_for,
+                                 row_numbers_within, stable_hash_unit)
 from ..session import checkpointed
 from ..sources.tables import with_load_order
 from .prepare import conform_lines
@@ -145,7 +146,8 @@ def rfm_scores(rows: DataFrame, amount: str, monetary_type: str) -> DataFrame:
 
     Reference date = latest date + 1 day (a scalar subquery). Each score ranks all
     customers with a distributed global row number (ties by customer id) and cuts the rank
-    at interpolated tertiles.
+    at interpolated tertiles. Customers are counted first; a modest count is ranked in one
+    ordered task per score, a large one with the distributed global row number.
     """
     ref = rows.agg((F.max("transaction_date") + F.expr("INTERVAL 1 DAY")).alias("ref")).select("ref").scalar()
     per = rows.groupBy("customer_id").agg(
@@ -154,9 +156,10 @@ def rfm_scores(rows: DataFrame, amount: str, monetary_type: str) -> DataFrame:
         F.sum(amount).cast(monetary_type).alias("monetary"))
     per = per.withColumn("recency", C.whole_days_between(F.col("_last"), ref)).drop("_last")
     per = checkpointed(per)
-    n = per.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    n_rows = per.count()
+    n = F.lit(n_rows)
     for metric, rank in (("recency", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):
-        per = global_row_number(per, [metric, "customer_id"], rank)
+        per = global_row_number(per, [metric, "customer_id"], rank, partitions=partitions_for(n_rows))
     scored = (per.withColumn("r_score", (4 - R.rank_tertile(F.col("_rr"), n)).cast("int"))
               .withColumn("f_score", R.rank_tertile(F.col("_fr"), n))
               .withColumn("m_score", R.rank_tertile(F.col("_mr"), n)))

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..functions import calendar as C
-from ..operators.ranking import first_rows, global_row_number
+from ..operators.ranking import first_rows, global_row_number, partitions_for
 from ..operators.scd2 import changed_keys, close_versions
 from ..session import completed_write, input_key, path_exists, work_root
 from ..sources.tables import load_plan, read_table
@@ -60,10 +60,6 @@ STAGE_TABLES = {
 }
 
 
-# Largest row count numbered in a single ordered task (a proven bound: the count is exact).
-SINGLE_TASK_ROWS = 1_000_000
-
-
 class IntegrityError(RuntimeError):
     """A key check failed; the batch was not published."""
 
@@ -418,8 +414,7 @@ def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame
     start = _max_key(old, "customer_sk") if start_key is None else start_key
     # The exact count is known: a modest set is numbered in one ordered task, a large one by
     # the distributed range-partitioned row number.
-    small = n_opened <= SINGLE_TASK_ROWS
-    numbered = global_row_number(opened, ["customer_id"], "_n", partitions=1 if small else None)
+    numbered = global_row_number(opened, ["customer_id"], "_n", partitions=partitions_for(n_opened))
     if prepared is not None:
         numbered = numbered.join(latest_location(prepared), "customer_id", "left")
     else:

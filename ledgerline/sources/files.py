@@ -3,24 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators.columns import normalize_column_names
 
-def read_landed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV files by header name against a declared schema.
 
-    Nothing is inferred: columns are matched by name (``enforceSchema`` off), empty fields
-    stay empty text, and malformed lines are kept with NULLs rather than failing the load.
+def read_landed_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+                    infer: bool = False) -> DataFrame:
+    """Read headed CSV files, matching columns by header name.
+
+    Headers are normalised (trimmed, lower-case, spaces as '_'). With a declared ``schema``,
+    its columns are taken by name in schema order and cast to the declared types (text
+    stays text; a column the file lacks is NULL), so files whose columns come in another
+    order or carry extra columns load the same way. Without one, every column is text, or
+    typed by inference when ``infer`` is set. Unquoted empty fields are missing; quoted
+    empty fields stay empty text.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("emptyValue", "")
-            .option("nullValue", None)
-            .csv(path))
+    raw = (spark.read.option("header", True).option("inferSchema", infer and schema is None)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("mode", "PERMISSIVE").csv(path))
+    raw = normalize_column_names(raw)
+    if schema is None:
+        return raw
+    present = set(raw.columns)
+    return raw.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
+                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder (one file per partition); NULL is an empty field."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """Write a headed CSV folder (one file per partition); NULL is an empty field.
+
+    Surrounding spaces are kept (Spark's writer trims them by default), so text survives the
+    round trip exactly.
+    """
+    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -67,3 +67,19 @@ def test_tier_edges_first_match_wins_on_ties(spark):
     clean = nb.clean_transactions(*_frames(spark, rows))
     tiers = {r["value_tier"]: r["lines"] for r in nb.tier_edges_table(clean).collect()}
     assert tiers == {"Low": 6, "Medium": 0, "High": 0}
+
+
+def test_rfm_distributed_ranks_equal_single_task_ranks(spark, monkeypatch):
+    import random
+
+    from ledgerline.operators import ranking
+
+    rnd = random.Random(5)
+    # Made-up lines: 40 customers with tied recency, frequency and spend values.
+    rows = [tx(1, i, f"T{i}", f"2024-0{rnd.randint(1, 9)}-1{rnd.randint(0, 9)}", f"C{rnd.randint(1, 40):03d}",
+               "Laptop", "1", str(rnd.choice([100, 200, 300]))) for i in range(1, 301)]
+    clean = nb.clean_transactions(*_frames(spark, rows))
+    single = sorted(tuple(r) for r in nb.rfm_table(clean).collect())
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    distributed = sorted(tuple(r) for r in nb.rfm_table(clean).collect())
+    assert single == distributed and len(single) == 40
