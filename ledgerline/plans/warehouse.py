@@ -169,11 +169,17 @@ class Warehouse:
         """Register the stage, core and mart namespaces and their typed tables.
 
         Namespaces are recreated in the session catalog, each table pointing at its folder
-        in this warehouse (external tables, so dropping a namespace never deletes data).
-        Returns one row per table with its column count.
+        in this warehouse (external tables, so dropping a namespace never deletes data). A
+        namespace holding a managed table is left alone and reported as an error, because
+        dropping it would delete data this warehouse did not write. Returns one row per table
+        with its column count.
         """
         rows = []
         for layer in ("stage", "core", "mart"):
+            if self.spark.catalog.databaseExists(layer):
+                managed = [t.name for t in self.spark.catalog.listTables(layer) if t.tableType == "MANAGED"]
+                if managed:
+                    raise IntegrityError(f"namespace {layer} holds managed tables {managed}; not dropping it")
             self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
             self.spark.sql(f"CREATE DATABASE {layer}")
         published = {k: SNAPSHOT_TABLES[v] for k, v in PUBLISHED_DIMENSIONS.items()}

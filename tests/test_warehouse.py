@@ -117,3 +117,15 @@ def test_quarantine_partitions_every_line(spark, landing):
     lb = spark.read.parquet(f"{landing[0]}/load_batches.parquet")
     q = {(r["batch_id"], r["line_no"]): r["reason"] for r in quarantine(raw, lb).collect()}
     assert q == {(1, 3): "duplicate_id", (1, 4): "bad_date", (1, 5): "missing_id", (2, 1): "duplicate_id"}
+
+
+def test_layers_are_recreated_empty_and_typed(spark, tmp_path_factory):
+    from ledgerline import schemas
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("layers")))
+    first = wh.create_layers().collect()
+    again = wh.create_layers().collect()
+    assert len(first) == len(again) == 12
+    cust = spark.table("core.dim_customer")
+    assert cust.count() == 0
+    assert [f.name for f in cust.schema.fields] == [f.name for f in schemas.DIM_CUSTOMER.fields]
+    assert spark.table("mart.fact_sales").count() == 0 and spark.table("stage.raw_rfm").count() == 0
