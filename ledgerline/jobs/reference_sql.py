@@ -20,7 +20,10 @@ WAREHOUSE_QUERIES = ["core_fact_transactions", "core_dim_customer_scd2", "mart_f
                      "monthly_product_revenue"]
 NOTEBOOK_QUERIES = ["notebook_clean_transactions", "notebook_rfm_segments", "weekday_revenue",
                     "product_totals_long", "price_band_mix", "rfm_code_distribution", "top_customers_per_segment",
-                    "notebook_monthly_kpis", "daily_revenue_rolling", "notebook_cohort_retention"]
+                    "notebook_monthly_kpis", "daily_revenue_rolling", "notebook_cohort_retention",
+                    "amount_box_stats", "amount_tier_edges"]
+# Queries stated over the prepared facts (``prepare_facts.sql`` as the ``prepared`` view).
+PREPARED_QUERIES = ["profile_numeric_measures"]
 STANDALONE_QUERIES = ["prepare_facts"]
 
 
@@ -34,8 +37,10 @@ def sql_for(name: str) -> str:
         return _read("warehouse_base.sql") + "\n" + _read(f"{name}.sql")
     if name in NOTEBOOK_QUERIES:
         return _read("notebook_base.sql") + "\n" + _read(f"{name}.sql")
+    if name in PREPARED_QUERIES:
+        return "WITH prepared AS (\n" + _read("prepare_facts.sql") + "\n)\n" + _read(f"{name}.sql")
     return _read(f"{name}.sql")
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {n: sql_for(n) for n in WAREHOUSE_QUERIES + NOTEBOOK_QUERIES + STANDALONE_QUERIES}
+    return {n: sql_for(n) for n in WAREHOUSE_QUERIES + NOTEBOOK_QUERIES + PREPARED_QUERIES + STANDALONE_QUERIES}

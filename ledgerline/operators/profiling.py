@@ -48,13 +48,16 @@ def text_profile(df: DataFrame) -> DataFrame:
 
 def numeric_profile(df: DataFrame, measures: list[str]) -> DataFrame:
     """Per numeric column: n, mean, sample stddev, min, quartiles, max and zeros."""
+    from .quantiles import exact_quantiles
     long = df.select(*[F.col(m).cast("double").alias(m) for m in measures]).unpivot([], measures, "measure", "v")
     v = F.col("v")
-    return long.groupBy("measure").agg(
+    moments = long.groupBy("measure").agg(
         F.count(v).cast("long").alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.percentile(v, F.lit(0.25)).alias("q1"),
-        F.percentile(v, F.lit(0.5)).alias("median"), F.percentile(v, F.lit(0.75)).alias("q3"),
-        F.max(v).alias("max"), F.count_if(v == 0).cast("long").alias("zeros"))
+        F.min(v).alias("min"), F.max(v).alias("max"), F.count_if(v == 0).cast("long").alias("zeros"))
+    quartiles = exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["measure"]).select(
+        "measure", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    return (moments.join(quartiles, "measure", "left")
+            .select("measure", "n", "mean", "stddev", "min", "q1", "median", "q3", "max", "zeros"))
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:

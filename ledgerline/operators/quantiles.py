@@ -1,14 +1,16 @@
 """Exact and approximate quantiles, tertile edges and box-plot numbers.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which keeps a value -> count map per
-group and merges those maps map-side, so a hot group is combined before the shuffle. Its
-memory grows with the number of distinct values per group, not with rows; the approximate
-variants bound memory for inputs with very many distinct values.
+Two exact methods. Spark's ``percentile`` aggregate keeps a value -> count map per group and
+merges the maps map-side; it is used for medians of prices, whose distinct values per
+product are bounded by the price domain. ``exact_quantiles`` ranks distinct values with a
+range-partitioned running count, so no task holds a whole group; it serves values with
+unbounded distinct counts (line amounts, customer spend). The approximate variants use
+mergeable sketches with bounded memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,12 +32,9 @@ def group_medians(df: DataFrame, value: str, by: list[str], name: str = "median"
 
 
 def tertile_edges(df: DataFrame, value: str) -> DataFrame:
-    """One row: ``n`` and the interpolated quantiles at 1/3 and 2/3 of non-NULL ``value``."""
-    v = F.col(value).cast("double")
-    return (df.where(F.col(value).isNotNull())
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile(v, F.lit(1.0 / 3.0)).alias("edge1"),
-                 F.percentile(v, F.lit(2.0 / 3.0)).alias("edge2")))
+    """``n`` and the interpolated quantiles at 1/3 and 2/3 of non-NULL ``value`` (no row if none)."""
+    q = exact_quantiles(df, value, [1.0 / 3.0, 2.0 / 3.0])
+    return q.select("n", F.col("q0").alias("edge1"), F.col("q1").alias("edge2"))
 
 
 def approx_tertile_edges(df: DataFrame, value: str, accuracy: int = 100000) -> DataFrame:
@@ -57,16 +56,14 @@ def tier_by_edges(value, edge1, edge2) -> Column:
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Per group: n, quartiles, whiskers at the furthest values within 1.5 IQR, outlier count.
 
-    Two passes: an aggregate for the quartiles, then, after broadcasting the per-group
-    quartiles back (one row per group), conditional min, max and count.
+    Two passes: distributed exact quartiles, then, after broadcasting the per-group
+    quartiles back (one row per group; use a bounded grouping key), conditional min, max and
+    count.
     """
     v = F.col(value).cast("double")
     base = df.where(F.col(value).isNotNull())
-    q = (base.groupBy(by)
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile(v, F.lit(0.25)).alias("q1"),
-              F.percentile(v, F.lit(0.5)).alias("median"),
-              F.percentile(v, F.lit(0.75)).alias("q3"))
+    q = (exact_quantiles(base, value, [0.25, 0.5, 0.75], by=[by])
+         .select(by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr")))
@@ -77,3 +74,59 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
               F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")))
               .cast("long").alias("outliers")))
     return q.drop("_lo", "_hi").join(w, by)
+
+
+def exact_quantiles(df: DataFrame, value: str, percentages: list[float], by=()) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` (per group of ``by``), fully distributed.
+
+    Returns one row per group with columns ``n`` and ``q0``, ``q1``, ... for the given
+    percentages, using the interpolation of Spark's ``percentile``: position p (n - 1),
+    interpolated between the values at its floor and ceiling ranks.
+
+    No task ever holds a whole group: values are first reduced to distinct (value, count)
+    pairs, range-partitioned on (group, value), and each pair gets the span of ranks it
+    covers from a running count inside its partition plus the counts of the group's earlier
+    partitions (a table with one row per partition and group, broadcast). The order
+    statistics are then picked by rank with an equi-join on the group and a range check.
+    """
+    by = list(by)
+    v = F.col(value).cast("double")
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from ..session import checkpointed
+    ordered = (counts.repartitionByRange(n_parts, *[F.col(b) for b in by], F.col("_v"))
+               .withColumn("_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = checkpointed(ordered.withColumn("_run", F.sum("_c").over(within)))
+    # One row per (partition, group): the group's count inside that partition.
+    parts = ordered.groupBy("_pid", *by).agg(F.max("_run").alias("_t"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
+    spans = (ordered.join(F.broadcast(offsets), ["_pid", *by])
+             .withColumn("_end", F.col("_off") + F.col("_run"))
+             .withColumn("_start", F.col("_end") - F.col("_c") + 1))
+    totals = parts.groupBy(*by).agg(F.sum("_t").alias("n"))
+    # Target ranks (1-based) of the floor and ceiling of each position, one row per group and percentage.
+    targets = None
+    for i, p in enumerate(percentages):
+        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        t = totals.select(*by, "n", F.lit(i).alias("_i"), pos.alias("_pos"),
+                          (F.floor(pos) + 1).cast("long").alias("_lo"), (F.ceil(pos) + 1).cast("long").alias("_hi"))
+        targets = t if targets is None else targets.unionByName(t)
+    keys = [*by, "_k"]
+    s = spans.withColumn("_k", F.lit(0))
+    tg = targets.withColumn("_k", F.lit(0))
+    lo = (s.join(F.broadcast(tg), keys).where((F.col("_start") <= F.col("_lo")) & (F.col("_lo") <= F.col("_end")))
+          .select(*by, "n", "_i", "_pos", "_lo", "_hi", F.col("_v").alias("_lv")))
+    hi = (s.join(F.broadcast(tg), keys).where((F.col("_start") <= F.col("_hi")) & (F.col("_hi") <= F.col("_end")))
+          .select(*by, "_i", F.col("_v").alias("_hv")))
+    picked = lo.join(hi, [*by, "_i"]) if by else lo.join(hi, ["_i"])
+    lo_pos = (F.col("_lo") - 1).cast("double")
+    hi_pos = (F.col("_hi") - 1).cast("double")
+    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lv")).otherwise(
+        (hi_pos - F.col("_pos")) * F.col("_lv") + (F.col("_pos") - lo_pos) * F.col("_hv"))
+    wide = picked.groupBy(*by, "n").pivot("_i", list(range(len(percentages)))).agg(F.first(q))
+    return wide.select(*by, F.col("n").cast("long").alias("n"),
+                       *[F.col(str(i)).alias(f"q{i}") for i in range(len(percentages))])

@@ -79,3 +79,25 @@ def test_first_rows_matches_first_per_key(spark):
     a = sorted((r["k"] or "", r["pos"]) for r in first_rows(df, ["k"], "pos").collect())
     b = sorted((r["k"] or "", r["pos"]) for r in first_per_key(df, ["k"], ["pos"]).collect())
     assert a == b and len(a) == 4
+
+
+def test_exact_quantiles_match_numpy_and_spark(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(1)
+    rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 50)) / 4) for _ in range(777)]
+    rows += [("a", None), ("d", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = [0.25, 1 / 3, 0.5, 2 / 3, 0.75]
+    got = {r["g"]: r for r in exact_quantiles(df, "v", ps, by=["g"]).collect()}
+    for g in ["a", "b", "c", "d"]:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g]["n"] == len(vals)
+        for i, e in enumerate(np.percentile(vals, [p * 100 for p in ps])):
+            assert abs(got[g][f"q{i}"] - e) < 1e-9
+    whole = exact_quantiles(df, "v", ps).first()
+    spark_q = df.agg(*[F.percentile("v", F.lit(p)).alias(f"s{i}") for i, p in enumerate(ps)]).first()
+    assert all(whole[f"q{i}"] == spark_q[f"s{i}"] for i in range(len(ps)))
+    assert exact_quantiles(df.where("v is null"), "v", ps).count() == 0
