@@ -27,8 +27,13 @@ def prepare_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every batch in load order and report per batch what it added."""
-    wh = loaded_warehouse(spark, data_dir)
+    """Load every batch one at a time in load order and report per batch what it added.
+
+    Runs in its own warehouse generation so every batch really goes through the batch
+    loader (stage, dimensions, facts, mart, commit), resuming after the last commit.
+    """
+    wh = warehouse_for(spark, data_dir, fresh="batch-by-batch")
+    wh.load(data_dir)
     return wh.commits().select("batch_id", "load_ts", "lines_read", "facts_prepared", "facts_inserted",
                                "versions_opened")
 

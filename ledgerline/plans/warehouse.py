@@ -369,16 +369,114 @@ class Warehouse:
         d = facts.select(F.to_date("transaction_date").alias("date")).distinct().join(old, "date", "left_anti")
         return build_dim_date(d)
 
+    # ---------------------------------------------------------------------- backfill
+    def backfill_target(self) -> int:
+        """The last sequence number of a backfill that was started here (0 if none)."""
+        base = f"{self.root}/_backfill"
+        if not path_exists(self.spark, base):
+            return 0
+        return int(self.spark.read.parquet(base).agg(F.max("target")).first()[0] or 0)
+
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Load every landed batch into an empty warehouse with set-based jobs.
+
+        Produces the same tables and load reports as loading the batches one at a time
+        (see ``plans.backfill``), in a handful of jobs instead of a dozen per batch. A marker
+        written first lets an interrupted backfill be redone (its writes are idempotent)
+        before any incremental load continues from it; the commit records come last.
+        """
+        from .backfill import backfill_tables
+        plan = load_plan(self.spark, data_dir)
+        n = len(plan)
+        if n == 0:
+            return self.commits()
+        spark = self.spark
+        spark.createDataFrame([(n,)], "target long").write.mode("overwrite").parquet(f"{self.root}/_backfill")
+        tx = read_table(spark, data_dir, "raw_transactions")
+        rfm_landed = read_table(spark, data_dir, "rfm_snapshots")
+        for rec in plan:
+            self.stage_batch(rec["batch_id"], tx, rfm_landed, count=False)
+        raw = spark.read.schema(schemas.STAGE_RAW_TRANSACTIONS).parquet(self.path("stage", "raw_transactions"))
+        rfm = spark.read.schema(schemas.STAGE_RAW_RFM).parquet(self.path("stage", "raw_rfm"))
+        batches = [b for b in (r["batch_id"] for r in plan)]
+        raw = raw.where(F.col("batch_id").isin(batches))
+        rfm = rfm.where(F.col("batch_id").isin(batches))
+        lb = read_table(spark, data_dir, "load_batches")
+        t = backfill_tables(raw, rfm, lb)
+        prepared = t["prepared"].persist()
+        try:
+            self._write(t["dim_product"], self._snapshot_path("dim_product", n))
+            self._write(t["dim_branch"], self._snapshot_path("dim_branch", n))
+            self._write(t["dim_customer"], self._snapshot_path("dim_customer", n))
+            maxima = self._check_dimensions(n)
+            facts = t["facts"].withColumn("seq", F.col("load_seq"))
+            (facts.select(*[f.name for f in schemas.FACT_TRANSACTIONS.fields], "seq")
+             .write.mode("overwrite").partitionBy("seq").parquet(self.path("core", "fact_transactions")))
+            stored = (spark.read.schema(_with_seq(schemas.FACT_TRANSACTIONS))
+                      .option("basePath", self.path("core", "fact_transactions"))
+                      .parquet(self.path("core", "fact_transactions")))
+            sales = self._sales(stored.drop("seq"), n).join(stored.select("transaction_id", "seq"), "transaction_id")
+            sales.write.mode("overwrite").partitionBy("seq").parquet(self.path("mart", "fact_sales"))
+            dates = (stored.groupBy(F.to_date("transaction_date").alias("date")).agg(F.min("seq").alias("seq")))
+            (build_dim_date(dates).join(dates, "date").write.mode("overwrite").partitionBy("seq")
+             .parquet(self.path("mart", "dim_date")))
+            dim_customer = spark.read.schema(schemas.DIM_CUSTOMER).parquet(self._snapshot_path("dim_customer", n))
+            reports = self._backfill_reports(plan, raw, rfm, prepared, stored, dim_customer, t["order"], maxima)
+        finally:
+            prepared.unpersist()
+        for report in reports:
+            self._write(spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1),
+                        f"{self.root}/_commits/seq={report['seq']}")
+        self._seq = n
+        self._tables = {}
+        return self.commits()
+
+    def _backfill_reports(self, plan, raw, rfm, prepared, facts, dim_customer, order_df, maxima) -> list[dict]:
+        """One load report per batch, from per-batch counts (one row per batch each)."""
+        def per_batch(df, col="batch_id"):
+            return {int(r[0]): int(r[1]) for r in df.groupBy(col).count().collect()}
+        lines, rfm_lines = per_batch(raw), per_batch(rfm)
+        prepared_n, inserted = per_batch(prepared), per_batch(facts, "first_batch_id")
+        opened = per_batch(dim_customer, "opened_batch_id")
+        order = {int(r["batch_id"]): int(r["load_seq"]) for r in order_df.collect()}
+        # Key maxima after each batch: products and branches are numbered by first appearance.
+        prod_first = [int(r["f"]) for r in prepared.groupBy("product_name")
+                      .agg(F.min("load_seq").alias("f")).select("f").collect()]
+        branch_first = [int(r["f"]) for r in prepared.where(F.col("branch").isNotNull())
+                        .groupBy(*schemas.BRANCH_KEY).agg(F.min("load_seq").alias("f")).select("f").collect()]
+        reports, sk = [], 0
+        for rec in plan:
+            b, seq = int(rec["batch_id"]), order[int(rec["batch_id"])]
+            sk += opened.get(b, 0)
+            reports.append({
+                "batch_id": b, "load_ts": rec["load_ts"], "seq": seq,
+                "lines_read": lines.get(b, 0), "rfm_lines_read": rfm_lines.get(b, 0),
+                "facts_prepared": prepared_n.get(b, 0), "facts_inserted": inserted.get(b, 0),
+                "versions_opened": opened.get(b, 0),
+                "max_product_id": sum(1 for f in prod_first if f <= seq),
+                "max_branch_id": sum(1 for f in branch_first if f <= seq),
+                "max_customer_sk": sk,
+            })
+        if (reports[-1]["max_product_id"], reports[-1]["max_branch_id"]) != (maxima["product"], maxima["branch"]):
+            raise IntegrityError("backfill key maxima disagree with the written dimensions")
+        return reports
+
     # ------------------------------------------------------------------------ drivers
-    def load(self, data_dir: str) -> DataFrame:
+    def load(self, data_dir: str, backfill: bool = False) -> DataFrame:
         """Stage and load every batch of ``data_dir`` in load order; returns the load reports.
 
         Batches with a commit record are skipped, so running the load again changes nothing
-        and a run stopped after any batch resumes with the next one.
+        and a run stopped after any batch resumes with the next one. With ``backfill=True``,
+        an empty warehouse with several pending batches is loaded set-based in one pass.
         """
+        target = self.backfill_target()
+        if target and self.committed_seq() < target:
+            return self.backfill(data_dir)
         plan = load_plan(self.spark, data_dir)
         tx = read_table(self.spark, data_dir, "raw_transactions")
         rfm = read_table(self.spark, data_dir, "rfm_snapshots")
+        if backfill and self.committed_seq() == 0 and len(plan) > 1:
+            return self.backfill(data_dir)
         done = self.committed_batches()
         pending = [rec for rec in plan if rec["batch_id"] not in done]
         if not pending:
@@ -467,12 +565,13 @@ _LOADED: dict[tuple, Warehouse] = {}
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse of ``data_dir`` with every landed batch loaded.
 
-    Within one session, a warehouse already brought up to date is not checked again: its
+    An empty warehouse is backfilled set-based; one that already holds batches loads the
+    new ones batch by batch. Within one session, a warehouse already brought up to date is not checked again: its
     folder is keyed by the input files, so new input means a new folder.
     """
     wh = warehouse_for(spark, data_dir)
     key = (id(spark), wh.root)
     if key not in _LOADED:
-        wh.load(data_dir)
+        wh.load(data_dir, backfill=True)
         _LOADED[key] = wh
     return _LOADED[key]

@@ -129,3 +129,32 @@ def test_layers_are_recreated_empty_and_typed(spark, tmp_path_factory):
     assert cust.count() == 0
     assert [f.name for f in cust.schema.fields] == [f.name for f in schemas.DIM_CUSTOMER.fields]
     assert spark.table("mart.fact_sales").count() == 0 and spark.table("stage.raw_rfm").count() == 0
+
+
+def test_backfill_equals_batch_by_batch(spark, loaded, landing, tmp_path_factory):
+    bf = Warehouse(spark, str(tmp_path_factory.mktemp("backfill")))
+    bf.load(landing[0], backfill=True)
+    for t in RELOAD_TABLES:
+        assert table_fingerprint(bf.table(*t)) == table_fingerprint(loaded.table(*t)), t
+    assert bf.commits().drop("seq").orderBy("batch_id").collect() == \
+        loaded.commits().drop("seq").orderBy("batch_id").collect()
+
+
+def test_backfill_then_next_batch_incrementally(spark, tmp_path_factory):
+    # Made-up third batch: a new customer, a tier change and a replayed id.
+    tx3 = TX_ROWS + [tx(3, 1, "T8", "2024-08-20", "C4", "Laptop", "1", "900"),
+                     tx(3, 2, "T6", "2024-07-15", "C2", "Tablet", "1", "300"),
+                     tx(3, 3, "T9", "2024-08-21", "C2", "hea", "3", "$50.00", branch="New Branch")]
+    rfm3 = RFM_ROWS + [rfm(3, 1, "C4", "Low"), rfm(3, 2, "C2", "Medium")]
+    two, three = str(tmp_path_factory.mktemp("two")), str(tmp_path_factory.mktemp("three"))
+    write_tables(spark, two, tx3, rfm3, batches(2))
+    write_tables(spark, three, tx3, rfm3, batches(3))
+    mixed = Warehouse(spark, str(tmp_path_factory.mktemp("mixed")))
+    mixed.load(two, backfill=True)
+    mixed = Warehouse(spark, mixed.root)
+    mixed.load(three)
+    straight = Warehouse(spark, str(tmp_path_factory.mktemp("straight")))
+    straight.load(three)
+    for t in RELOAD_TABLES:
+        assert table_fingerprint(mixed.table(*t)) == table_fingerprint(straight.table(*t)), t
+    assert mixed.commits().count() == 3
