@@ -83,19 +83,29 @@ def exact_quantiles(df: DataFrame, value: str, percentages: list[float], by=())
     percentages, using the interpolation of Spark's ``percentile``: position p (n - 1),
     interpolated between the values at its floor and ceiling ranks.
 
-    No task ever holds a whole group: values are first reduced to distinct (value, count)
-    pairs, range-partitioned on (group, value), and each pair gets the span of ranks it
+    Values are first reduced to distinct (value, count) pairs and counted. When there are
+    at most ``ranking.SINGLE_TASK_ROWS`` of them, Spark's ``percentile`` with the counts as
+    frequencies answers in one aggregate. Otherwise no task ever holds a whole group: the
+    pairs are range-partitioned on (group, value), and each pair gets the span of ranks it
     covers from a running count inside its partition plus the counts of the group's earlier
     partitions (a table with one row per partition and group, broadcast). The order
     statistics are then picked by rank with an equi-join on the group and a range check.
     """
+    from ..session import checkpointed
+    from . import ranking
     by = list(by)
     v = F.col(value).cast("double")
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    counts = checkpointed(df.where(F.col(value).isNotNull())
+                          .groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    if counts.count() <= ranking.SINGLE_TASK_ROWS:
+        # Few distinct values (counted exactly): the percentile aggregate over (value, count)
+        # pairs holds at most that many entries per group.
+        aggs = [F.percentile("_v", F.lit(float(p)), F.col("_c")).alias(f"q{i}") for i, p in enumerate(percentages)]
+        return (counts.groupBy(*by).agg(F.sum("_c").cast("long").alias("n"), *aggs)
+                .where(F.col("n") > 0)
+                .select(*by, "n", *[f"q{i}" for i in range(len(percentages))]))
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from ..session import checkpointed
     ordered = (counts.repartitionByRange(n_parts, *[F.col(b) for b in by], F.col("_v"))
                .withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse_jobs import overlapping_version_pairs
@@ -81,11 +82,16 @@ def test_first_rows_matches_first_per_key(spark):
     assert a == b and len(a) == 4
 
 
-def test_exact_quantiles_match_numpy_and_spark(spark):
+@pytest.mark.parametrize("distributed", [False, True])
+def test_exact_quantiles_match_numpy_and_spark(spark, monkeypatch, distributed):
     from pyspark.sql import functions as F
 
+    from ledgerline.operators import ranking
     from ledgerline.operators.quantiles import exact_quantiles
 
+    if distributed:
+        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+
     rnd = random.Random(1)
     rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 50)) / 4) for _ in range(777)]
     rows += [("a", None), ("d", 3.0)]
