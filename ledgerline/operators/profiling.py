@@ -71,18 +71,21 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of a numeric column: bin number, its bounds and row count.
 
-    The bounds come from one aggregate (min, max); rows are then counted per
-    ``width_bucket`` bin, so only one row per bin leaves each task.
+    The two bounds come from one aggregate (min, max; two numbers fetched to the driver);
+    rows are then counted per ``width_bucket`` bin, so only one row per bin leaves each task.
+    An input without values gives no rows.
     """
     v = F.col(column).cast("double")
-    bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, rows long")
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
     width = (hi - lo) / bins
-    b = F.least(F.width_bucket(v, lo, hi + F.when(width == 0, F.lit(1.0)).otherwise(F.lit(0.0)), F.lit(bins)),
-                F.lit(bins))
+    top = hi if width > 0 else lo + 1.0
+    b = F.least(F.width_bucket(v, F.lit(lo), F.lit(top), F.lit(bins)), F.lit(bins))
     counted = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    return counted.select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
-                          (lo + F.col("bin") * width).alias("upper"), "rows")
+    return counted.select(F.col("bin").cast("int").alias("bin"), (F.lit(lo) + (F.col("bin") - 1) * width).alias("lower"),
+                          (F.lit(lo) + F.col("bin") * width).alias("upper"), "rows")
 
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -109,10 +109,13 @@ def standardise(df: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame, load_batches: DataFrame) -> DataFrame:
     """The cleaned analysis table (one row per kept line; see the module rules).
 
-    The table before tiering is checkpointed, because the tertile edges are an aggregate
-    over it and the final projection reads it again.
+    The deduplicated rows are checkpointed, because the price imputation reads them twice
+    (per-name medians, then the overall median of the filled prices); the table before
+    tiering is checkpointed too, because the tertile edges are an aggregate over it and the
+    final projection reads it again.
     """
-    pre = standardise(impute_prices(deduplicate(parse_lines(raw, load_batches))))
+    rows = checkpointed(deduplicate(parse_lines(raw, load_batches)))
+    pre = standardise(impute_prices(rows))
     pre = checkpointed(pre.select(*[c for c in CLEAN_COLUMNS if c != "value_tier"]))
     edges = tertile_edges(pre, "total_amount")
     tier = tier_by_edges("total_amount", edges.select("edge1").scalar(), edges.select("edge2").scalar())
