@@ -27,7 +27,7 @@ from .. import schemas
 from ..operators.ranking import first_rows, global_row_number
 from ..sources.tables import batch_order
 from .customers import prepare_rfm_snapshot
-from .prepare import prepare_facts
+from .prepare import finish, prepared_before_imputation
 
 GEO = ["region", "branch", "department", "city", "country"]
 
@@ -58,7 +58,8 @@ def _versions(rfm: DataFrame, order: DataFrame, prepared: DataFrame) -> DataFram
 def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) -> dict[str, DataFrame]:
     """The final warehouse tables and per-batch reports for every batch of the manifest."""
     order = batch_order(load_batches).select("batch_id", "load_ts", "load_seq")
-    prepared = prepare_facts(raw, load_batches, per_batch=True, keep_lineage=True)
+    before = prepared_before_imputation(raw, load_batches, per_batch=True)
+    prepared = finish(before, per_batch=True, keep_lineage=True)
 
     versions = _versions(rfm, order, prepared)
     versions = global_row_number(versions, ["open_seq", "customer_id"], "customer_sk")
@@ -107,5 +108,5 @@ def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) ->
              .withColumn("has_branch", has_branch)
              .withColumn("branch_id", F.when(F.col("has_branch"), F.col("branch_id")))
              .withColumnRenamed("batch_id", "first_batch_id"))
-    return {"prepared": prepared, "dim_customer": dim_customer, "dim_product": dim_product,
+    return {"before_imputation": before, "prepared": prepared, "dim_customer": dim_customer, "dim_product": dim_product,
             "dim_branch": dim_branch, "facts": facts, "order": order}

@@ -101,6 +101,12 @@ def impute(facts: DataFrame, per_batch: bool = False) -> DataFrame:
 def prepare_facts(raw: DataFrame, load_batches: DataFrame, per_batch: bool = False,
                   keep_lineage: bool = False) -> DataFrame:
     """Prepared facts. ``keep_lineage`` also keeps batch_id, line_no and load_seq."""
-    out = impute(prepared_before_imputation(raw, load_batches, per_batch), per_batch)
+    return finish(prepared_before_imputation(raw, load_batches, per_batch), per_batch, keep_lineage)
+
+
+def finish(before_imputation: DataFrame, per_batch: bool = False, keep_lineage: bool = False) -> DataFrame:
+    """Rule 4 and the output columns, from deduplicated rows (which callers may persist,
+    since the medians and the main projection both read them)."""
+    out = impute(before_imputation, per_batch)
     cols = FACT_COLUMNS + (["batch_id", "line_no", "load_seq"] if keep_lineage else [])
     return out.select(*cols)

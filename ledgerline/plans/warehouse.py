@@ -35,7 +35,7 @@ from ..operators.scd2 import changed_keys, close_versions
 from ..session import completed_write, input_key, path_exists, work_root
 from ..sources.tables import load_plan, read_table
 from .customers import latest_location, prepare_rfm_snapshot
-from .prepare import prepare_facts
+from .prepare import finish, prepared_before_imputation
 
 SNAPSHOT_TABLES = {
     ("core", "dim_product"): schemas.DIM_PRODUCT,
@@ -228,11 +228,13 @@ class Warehouse:
         raw = self.staged("raw_transactions", batch.batch_id)
         rfm = self.staged("raw_rfm", batch.batch_id)
         staged = staged or {"raw_transactions": raw.count(), "raw_rfm": rfm.count()}
-        prepared = prepare_facts(raw, manifest, per_batch=True, keep_lineage=True).persist()
+        before = prepared_before_imputation(raw, manifest, per_batch=True).persist()
+        prepared = finish(before, per_batch=True, keep_lineage=True).persist()
         try:
             return self._load_prepared(batch, seq, prev, ts, rfm, prepared, staged, keys)
         finally:
             prepared.unpersist()
+            before.unpersist()
 
     def _snapshot_path(self, table: str, seq: int) -> str:
         return f"{self.path('core', table)}/seq={seq}"
@@ -403,6 +405,7 @@ class Warehouse:
         rfm = rfm.where(F.col("batch_id").isin(batches))
         lb = read_table(spark, data_dir, "load_batches")
         t = backfill_tables(raw, rfm, lb)
+        before = t["before_imputation"].persist()
         prepared = t["prepared"].persist()
         try:
             self._write(t["dim_product"], self._snapshot_path("dim_product", n))
@@ -424,6 +427,7 @@ class Warehouse:
             reports = self._backfill_reports(plan, raw, rfm, prepared, stored, dim_customer, t["order"], maxima)
         finally:
             prepared.unpersist()
+            before.unpersist()
         for report in reports:
             self._write(spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1),
                         f"{self.root}/_commits/seq={report['seq']}")
