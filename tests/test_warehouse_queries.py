@@ -66,3 +66,54 @@ def test_version_history_migrations_and_as_of(spark, small_dir):
                  if (i == 0 or v.valid_from <= f["transaction_date"])
                  and (pd.isna(v.valid_to) or f["transaction_date"] < v.valid_to)]
         assert len(valid) == 1 and got == valid[0].valid_from
+
+
+def test_batch_arrival_quality_counts(spark, small_dir):
+    from ledgerline.plans.prepare import prepare_facts
+    from ledgerline.sources.tables import batch_order, read_table
+
+    raw, lb = read_table(spark, small_dir, "raw_transactions"), read_table(spark, small_dir, "load_batches")
+    prepared = _pdf(prepare_facts(raw, lb, per_batch=True, keep_lineage=True))
+    order = _pdf(batch_order(lb)).sort_values("load_seq")
+    order["prev_ts"] = order.groupby("source_system")["load_ts"].shift(1)
+    first_seq = prepared.groupby("transaction_id")["load_seq"].min()
+    got = _pdf(wh.batch_arrival_quality(spark, small_dir)).set_index("batch_id")
+    lines = _pdf(raw).groupby("batch_id").size()
+    for _, b in order.iterrows():
+        p = prepared[prepared["batch_id"] == b["batch_id"]]
+        row = got.loc[b["batch_id"]]
+        assert row["lines"] == lines.get(b["batch_id"], 0)
+        assert row["rejected"] == row["lines"] - len(p)
+        assert row["replayed"] == int((p["load_seq"] > p["transaction_id"].map(first_seq)).sum())
+        late = 0 if pd.isna(b["prev_ts"]) else int((p["transaction_date"] < b["prev_ts"]).sum())
+        assert row["late"] == late
+        assert row["future_dated"] == int((p["transaction_date"] > b["load_ts"]).sum())
+
+
+def test_rfm_from_core_facts_scores(spark, small_dir):
+    import numpy as np
+
+    facts = _pdf(wh.core_fact_transactions(spark, small_dir))
+    facts = facts[facts["customer_id"].notna()].copy()
+    facts["amount"] = facts["quantity"].astype(float) * facts["price"].astype(float)
+    ref = facts["transaction_date"].max() + pd.Timedelta(days=1)
+    per = facts.groupby("customer_id").agg(last=("transaction_date", "max"), frequency=("amount", "size"),
+                                           monetary=("amount", "sum"))
+    per["recency"] = ((ref - per["last"]).dt.total_seconds() // 86400).astype(int)
+    n = len(per)
+
+    def bucket(metric):
+        ranks = per.reset_index().sort_values([metric, "customer_id"]).reset_index(drop=True)
+        ranks["b"] = [1 if n == 1 else max(1, math.ceil(3 * i / (n - 1))) for i in range(n)]
+        return ranks.set_index("customer_id")["b"]
+
+    r, f, m = 4 - bucket("recency"), bucket("frequency"), bucket("monetary")
+    e1, e2 = np.percentile(per["monetary"], [100 / 3, 200 / 3])
+    got = _pdf(wh.rfm_from_core_facts(spark, small_dir)).set_index("customer_id")
+    assert len(got) == n
+    for cid, row in got.iterrows():
+        assert row["recency"] == per.loc[cid, "recency"] and row["frequency"] == per.loc[cid, "frequency"]
+        assert (row["r_score"], row["f_score"], row["m_score"]) == (r[cid], f[cid], m[cid])
+        mon = per.loc[cid, "monetary"]
+        tier = "Low" if mon <= e1 + 1e-9 else "Medium" if mon <= e2 + 1e-9 else "High"
+        assert row["value_tier"] == tier or abs(mon - e1) < 1e-6 or abs(mon - e2) < 1e-6
