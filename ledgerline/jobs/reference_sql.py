@@ -19,7 +19,7 @@ WAREHOUSE_QUERIES = ["core_fact_transactions", "core_dim_customer_scd2", "mart_f
                      "revenue_by_product", "monthly_branch_revenue", "payment_method_mix",
                      "monthly_product_revenue", "qoq_revenue_growth", "geo_category_sales",
                      "management_drilldown", "at_risk_customers_current", "mart_cohort_retention",
-                     "sliced_kpis"]
+                     "sliced_kpis", "inactivity_kpis", "activity_funnel", "customer_action_list"]
 NOTEBOOK_QUERIES = ["notebook_clean_transactions", "notebook_rfm_segments", "weekday_revenue",
                     "product_totals_long", "price_band_mix", "rfm_code_distribution", "top_customers_per_segment",
                     "notebook_monthly_kpis", "daily_revenue_rolling", "notebook_cohort_retention",
