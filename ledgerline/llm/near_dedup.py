@@ -190,6 +190,15 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 85, task_rows: int = 20
                     (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).alias("kept")))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns kept.
+
+    Rows that repeat a doc_id stay or go together; rows with a null doc_id stay.
+    """
+    gone = mark_near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group that stays."""
     return mark_near_duplicates(read_documents(spark, data_dir))

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shared_tables import read_documents, stored
@@ -67,16 +67,18 @@ class TokenIds:
         return b"".join([self._encode(first), *[known(w) or self._missing(w) for w in rest]])
 
 
-def tokenised_pieces(docs: DataFrame, rank_file: str, most_tokens: int = SEQUENCE_TOKENS,
+def tokenised_pieces(docs: DataFrame, ranks: str, most_tokens: int = SEQUENCE_TOKENS,
                      with_ids: bool = False) -> DataFrame:
-    """Tokenise (doc_id, text) and cut what is longer than a sequence.
+    """Tokenise ``text`` with the vocabulary file ``ranks`` and cut what is longer than a sequence.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, the token
-    ids. A document is its token ids and a final 0; a null text is an empty one. When it has
+    One row per piece: the other columns of ``docs``, then piece, start, length, ids_crc32
+    and, if asked for, the token ids. A document is its token ids and a final 0; a null text is an empty one. When it has
     to be cut, the first piece is the short one and all others fill a sequence.
     """
+    others = [c for c in docs.columns if c != "text"]
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenIds(rank_file)
+        encode = TokenIds(ranks)
         for batch in batches:
             at, rows = [], []
             for i, text in enumerate(batch["text"]):
@@ -88,17 +90,16 @@ def tokenised_pieces(docs: DataFrame, rank_file: str, most_tokens: int = SEQUENC
                     own = ids[4 * a:4 * b]
                     rows.append((k, a, b - a, zlib.crc32(own), own if with_ids else None))
             piece, start, length, crc, own = zip(*rows) if rows else [()] * 5
-            columns = [batch["doc_id"].take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()),
+            columns = [*[batch[c].take(pa.array(at, pa.int64())) for c in others], pa.array(piece, pa.int32()),
                        pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            names = [*others, "piece", "start", "length", "ids_crc32"]
             if with_ids:
                 columns.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in own], pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
+    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in others)
+    return docs.mapInArrow(pieces, schema + "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def best_fit(lengths: np.ndarray, room: tuple[float, float, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,35 +138,40 @@ def best_fit(lengths: np.ndarray, room: tuple[float, float, float]) -> tuple[np.
 
 
 def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS, most_documents: int = SEQUENCE_TOKENS,
-         most_cost: float = float(SEQUENCE_TOKENS ** 2), group_pieces: int = 8192) -> DataFrame:
+         most_cost: float = float(SEQUENCE_TOKENS ** 2), group_pieces: int = 8192, group: Column | None = None) -> DataFrame:
     """Add sequence_id and offset to pieces, in as few sequences as best-fit finds.
 
-    Every column of ``pieces`` is kept; it needs doc_id, piece and length. Full pieces are
-    sequences of their own and stay out of the groups. The default limits on documents and
-    cost never rule out what the token limit allows. Rows that repeat a document are placed
-    like any other. An empty table gives an empty result.
+    Every column of ``pieces`` is kept; it needs doc_id, piece and length. Pieces are packed
+    with those of equal ``group``, a whole number that also leads the sequence ids; without
+    it they are dealt at random. Full pieces are sequences of their own. The default limits
+    on documents and cost never rule out what the token limit allows. Rows that repeat a
+    document are placed like any other. An empty table gives an empty result.
     """
-    n = pieces.count()
-    groups = max(1, round(n / group_pieces))
-    full = F.col("length") >= most_tokens
-    alone = (pieces.where(full)
-             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
-
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
-        sequence, offset = best_fit(group["length"].to_numpy(), (most_tokens, most_documents, most_cost))
-        group["sequence_id"] = group.pop("packing_group").astype("int64") * (1 << 32) + sequence
-        group["offset"] = offset
-        return group
+    if group is None:
+        groups = max(1, round(pieces.count() / group_pieces))
+        group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
+        lengths = rows["length"].to_numpy()
+        full = lengths >= most_tokens
+        sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        sequence[~full], offset[~full] = best_fit(lengths[~full], (most_tokens, most_documents, most_cost))
+        sequence[full] = np.arange(full.sum()) + (sequence[~full].max(initial=-1) + 1)
+        rows["sequence_id"] = rows.pop("packing_group") * (1 << 32) + sequence
+        rows["offset"] = offset
+        return rows
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    packed = (pieces.where(~full)
-              .withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
-              .groupBy("packing_group").applyInPandas(place, f"{fields}, sequence_id long, offset long"))
-    return packed.unionByName(alone)
+    return (pieces.withColumn("packing_group", group.cast("long"))
+            .groupBy("packing_group").applyInPandas(place, f"{fields}, sequence_id long, offset long"))
+
+
+def rank_file() -> str:
+    """The vocabulary used by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2048 tokens."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(stored(tokenised_pieces(read_documents(spark, data_dir), rank_file), "pieces"))
+    return pack(stored(tokenised_pieces(read_documents(spark, data_dir).select("doc_id", "text"), rank_file()), "pieces"))

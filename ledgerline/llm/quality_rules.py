@@ -75,9 +75,10 @@ def source_limits(counted: DataFrame, width: float = 6.0, least_rows: int = 200)
     than ``least_rows`` documents takes the sketches of its whole language, merged from those
     of its sources.
     """
-    sketches = (counted.where(~base_failed()).select("lang", "source", *[c.alias(k) for k, c in _measures().items()])
-                .groupBy("lang", "source")
-                .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]))
+    # Nulls instead of a filter, which Spark would move to where the counts are worked out.
+    usual = {k: F.when(~base_failed(), c).alias(k) for k, c in _measures().items()}
+    sketches = (counted.select("lang", "source", *usual.values()).groupBy("lang", "source")
+                .agg(F.count("symbols").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]))
     sketches = stored(sketches, "quantile-sketches")
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in MEASURES])
     both = sketches.join(merged, sketches["lang"].eqNullSafe(merged["lang"])).drop(merged["lang"])
@@ -98,8 +99,11 @@ def judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
     unusual = F.lit(False)
     for k, c in _measures().items():
         unusual = unusual | F.coalesce(~c.between(F.col(f"low_{k}"), F.col(f"high_{k}")), F.lit(False))
+    # A sum, not a conjunction: Spark would move a part on the counts alone below the join, as a
+    # filter that works the counts out again for every use.
+    faults = base_failed().cast("int") + unusual.cast("int")
     return (joined.withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~unusual)
+            .withColumn("kept", faults == 0)
             .drop(*limits.columns))
 
 

@@ -68,19 +68,28 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+class RunningHash:
+    """64-bit hashes of any byte ranges of a buffer: differences of one running polynomial sum."""
+
+    def __init__(self, data: np.ndarray):
+        powers = np.full(len(data), _BASE, np.uint64)
+        powers[:1] = 1
+        np.multiply.accumulate(powers, out=powers)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * powers, out=self._sums[1:])
+        self._inverse = np.full(len(data), _BASE_INVERSE, np.uint64)
+        self._inverse[:1] = 1
+        np.multiply.accumulate(self._inverse, out=self._inverse)
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The hash of ``lengths`` bytes from each of ``starts``."""
+        sums = self._sums[starts + lengths] - self._sums[starts]
+        return mix(sums * self._inverse[starts] + np.asarray(lengths).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes: differences of one running polynomial sum."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    powers = np.full(len(data), _BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers, out=sums[1:])
-    inverse = np.full(len(data), _BASE_INVERSE, np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of the bytes of each word."""
+    return RunningHash(data).of(starts, ends - starts)
 
 
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
