@@ -117,7 +117,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 20) -> DataFrame:
     runs = repeated_runs(keyed.select("doc_id", "text", "doc"), least_words)
     # Bounded by the lines of one document.
     per_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs"))
-    joined = keyed.join(per_doc, "doc", "left").withColumn("lines", F.split("text", "\n"))
+    joined = keyed.join(per_doc.hint("merge"), "doc", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.filter("lines", lambda x, i: ~F.exists("runs", lambda r: i.between(r["first_line"], r["last_line"])))
     joined = joined.withColumn("kept", F.when(F.col("runs").isNull(), F.col("lines")).otherwise(kept))
     text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))

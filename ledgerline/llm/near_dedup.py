@@ -144,8 +144,9 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, task_row
                .withColumn("task", F.when(F.col("blocks") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(tasks))))
                            .otherwise(F.concat_ws("-", "component", F.least("block", "other"), F.greatest("block", "other"))))
                .withColumn("within", (F.col("blocks") == 1) | F.col("task").endswith(F.concat(F.lit("-"), F.col("block"), F.lit("-"), F.col("block")))))
+    # Members grow with the corpus: the join is planned as a shuffle at every size.
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(
-        members.select("node", "component", "block", "task", "within"), "node")
+        members.select("node", "component", "block", "task", "within").hint("merge"), "node")
 
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -196,7 +197,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id stay or go together; rows with a null doc_id stay.
     """
     gone = mark_near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col("doc_id") == F.col("gone_id"), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
