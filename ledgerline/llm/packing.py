@@ -107,7 +107,8 @@ def best_fit(lengths: np.ndarray, room: tuple[float, float, float]) -> tuple[np.
 
     ``room`` is what a sequence holds of tokens, documents and attention cost. A piece goes
     where the remaining room, each part measured against ``room``, has the smallest norm
-    after it is placed. Equal norms go to the sequence opened first.
+    after it is placed. Equal norms go to the sequence opened first. A piece
+    over a limit by itself gets a sequence of its own.
     """
     size = np.asarray(room, np.float64)
     needs = np.stack([lengths, np.ones(len(lengths)), lengths.astype(np.float64) ** 2], axis=1) / size
