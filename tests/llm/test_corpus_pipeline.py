@@ -16,7 +16,8 @@ def test_stages(spark, tmp_path):
     prose = lambda n: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 7))) for _ in range(n))
     shared = prose(60)
     rows = [(i, prose(120) + "\n" + (shared if i % 4 == 0 else prose(60)), "en", f"s{i % 3}", 1) for i in range(90)]
-    rows += [(200, rows[1][1] + " more", "en", "s1", 1), (201, "too short", "en", "s1", 1), (202, None, None, None, None)]
+    near = rows[1][1].replace("\n", " new\nnew ")  # differs in both of its lines
+    rows += [(200, near, "en", "s1", 1), (201, "too short", "en", "s1", 1), (202, None, None, None, None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
     for k, (name, stage) in enumerate(corpus_pipeline.STAGES):
