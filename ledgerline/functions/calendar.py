@@ -29,12 +29,6 @@ def month_ordinal(ts) -> Column:
     return F.year(c) * 12 + F.month(c)
 
 
-def quarter_ordinal(ts) -> Column:
-    """year * 4 + quarter - 1, so consecutive quarters differ by one."""
-    c = col(ts)
-    return F.year(c) * 4 + F.quarter(c) - 1
-
-
 def whole_days_between(start, end) -> Column:
     """Whole elapsed days from ``start`` to ``end``, rounded down."""
     return F.floor(F.timestamp_diff("SECOND", col(start), col(end)) / F.lit(86400)).cast("int")

@@ -85,11 +85,6 @@ def capitalize_first(c) -> Column:
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
 
 
-def title_case(c) -> Column:
-    """Trim and capitalise each space-separated word."""
-    return F.initcap(F.trim(col(c)))
-
-
 def price_category(price, three_way: bool = False) -> Column:
     """'High' above 500, else 'Standard'; the three-way variant adds 'Premium' above 1000.
 

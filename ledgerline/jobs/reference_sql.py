@@ -5,7 +5,9 @@ select from ``warehouse_base.sql`` (a set-based statement of the loaded warehous
 per-batch preparation, the Type 2 customer history as changes between consecutive
 snapshots, first-batch-wins facts, first-seen branches and the mart); exploration queries
 select from ``notebook_base.sql`` (the cleaned analysis table and its RFM scores). Tables
-are read from views named after the landed tables.
+are read from views named after the landed tables. The view ``category_mapping`` holds what
+``category_mapping_audit`` returns: the category of every raw spelling. Its rules are tested
+by examples, so the SQL does not state them again.
 """
 
 from __future__ import annotations

@@ -58,8 +58,3 @@ def map_labels(c, mapping: dict) -> Column:
 def scale_units(c, divisor: float) -> Column:
     """Divide by a unit (1_000 for thousands, 1_000_000 for millions) as a double."""
     return (F.col(c) if isinstance(c, str) else c).cast("double") / float(divisor)
-
-
-def safe_identifier(name: str) -> str:
-    """A column name usable without quoting (non-word characters become '_')."""
-    return re.sub(r"\W", "_", name)

@@ -83,60 +83,39 @@ def exact_quantiles(df: DataFrame, value: str, percentages: list[float], by=())
     percentages, using the interpolation of Spark's ``percentile``: position p (n - 1),
     interpolated between the values at its floor and ceiling ranks.
 
-    Values are first reduced to distinct (value, count) pairs and counted. When there are
-    at most ``ranking.SINGLE_TASK_ROWS`` of them, Spark's ``percentile`` with the counts as
-    frequencies answers in one aggregate. Otherwise no task ever holds a whole group: the
-    pairs are range-partitioned on (group, value), and each pair gets the span of ranks it
-    covers from a running count inside its partition plus the counts of the group's earlier
-    partitions (a table with one row per partition and group, broadcast). The order
-    statistics are then picked by rank with an equi-join on the group and a range check.
+    Values are first reduced to distinct (value, count) pairs, which are range-partitioned
+    on (group, value). Each pair gets the span of ranks it covers from a running count inside
+    its partition plus the counts of the group's earlier partitions, so no task ever holds a
+    whole group. The counts per partition also tell where each wanted rank lies; it is looked
+    up there. Equal neighbours give their own value, not a sum of rounded parts.
     """
     from ..session import checkpointed
-    from . import ranking
     by = list(by)
-    v = F.col(value).cast("double")
-    counts = checkpointed(df.where(F.col(value).isNotNull())
-                          .groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    if counts.count() <= ranking.SINGLE_TASK_ROWS:
-        # Few distinct values (counted exactly): the percentile aggregate over (value, count)
-        # pairs holds at most that many entries per group.
-        aggs = [F.percentile("_v", F.lit(float(p)), F.col("_c")).alias(f"q{i}") for i, p in enumerate(percentages)]
-        return (counts.groupBy(*by).agg(F.sum("_c").cast("long").alias("n"), *aggs)
-                .where(F.col("n") > 0)
-                .select(*by, "n", *[f"q{i}" for i in range(len(percentages))]))
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (counts.repartitionByRange(n_parts, *[F.col(b) for b in by], F.col("_v"))
-               .withColumn("_pid", F.spark_partition_id()))
-    within = Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    group = F.struct(*by) if by else F.lit(0)  # NULL keys form a group too
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(group.alias("_g"), F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ordered = checkpointed(ordered.withColumn("_run", F.sum("_c").over(within)))
-    # One row per (partition, group): the group's count inside that partition.
-    parts = ordered.groupBy("_pid", *by).agg(F.max("_run").alias("_t"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
-    spans = (ordered.join(F.broadcast(offsets), ["_pid", *by])
-             .withColumn("_end", F.col("_off") + F.col("_run"))
-             .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    totals = parts.groupBy(*by).agg(F.sum("_t").alias("n"))
-    # Target ranks (1-based) of the floor and ceiling of each position, one row per group and percentage.
-    targets = None
-    for i, p in enumerate(percentages):
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        t = totals.select(*by, "n", F.lit(i).alias("_i"), pos.alias("_pos"),
-                          (F.floor(pos) + 1).cast("long").alias("_lo"), (F.ceil(pos) + 1).cast("long").alias("_hi"))
-        targets = t if targets is None else targets.unionByName(t)
-    keys = [*by, "_k"]
-    s = spans.withColumn("_k", F.lit(0))
-    tg = targets.withColumn("_k", F.lit(0))
-    lo = (s.join(F.broadcast(tg), keys).where((F.col("_start") <= F.col("_lo")) & (F.col("_lo") <= F.col("_end")))
-          .select(*by, "n", "_i", "_pos", "_lo", "_hi", F.col("_v").alias("_lv")))
-    hi = (s.join(F.broadcast(tg), keys).where((F.col("_start") <= F.col("_hi")) & (F.col("_hi") <= F.col("_end")))
-          .select(*by, "_i", F.col("_v").alias("_hv")))
-    picked = lo.join(hi, [*by, "_i"]) if by else lo.join(hi, ["_i"])
-    lo_pos = (F.col("_lo") - 1).cast("double")
-    hi_pos = (F.col("_hi") - 1).cast("double")
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lv")).otherwise(
-        (hi_pos - F.col("_pos")) * F.col("_lv") + (F.col("_pos") - lo_pos) * F.col("_hv"))
-    wide = picked.groupBy(*by, "n").pivot("_i", list(range(len(percentages)))).agg(F.first(q))
-    return wide.select(*by, F.col("n").cast("long").alias("n"),
-                       *[F.col(str(i)).alias(f"q{i}") for i in range(len(percentages))])
+    # One row per partition and group from here on: small, whatever the number of values.
+    parts = ordered.groupBy("_g", "_pid").agg(F.max("_run").alias("_t"))
+    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (parts.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
+             .withColumn("n", F.sum("_t").over(Window.partitionBy("_g"))))
+    position = (F.col("n") - 1) * F.col("_p")
+    wanted = (parts.withColumn("_w", F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p"))
+                                                         for i, p in enumerate(percentages)])))
+              .select("_g", "_pid", "_off", "_t", "n", "_w.*")
+              .withColumn("_rank", F.explode(F.array(F.floor(position) + 1, F.ceil(position) + 1)))
+              .where((F.col("_rank") > F.col("_off")) & (F.col("_rank") <= F.col("_off") + F.col("_t"))))
+    ends = F.col("_off") + F.col("_run")
+    found = (ordered.join(F.broadcast(wanted.drop("_t")), ["_g", "_pid"])
+             .where((F.col("_rank") > ends - F.col("_c")) & (F.col("_rank") <= ends))
+             .groupBy("_g", "n", "_i", "_p").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
+    share = position - F.floor(position)
+    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        (F.ceil(position) - position) * F.col("_lo") + share * F.col("_hi"))
+    wide = found.groupBy("_g", F.col("n").cast("long").alias("n")).agg(
+        *[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(percentages))])
+    return wide.select(*[F.col("_g")[c].alias(c) for c in by], "n", *[f"q{i}" for i in range(len(percentages))])

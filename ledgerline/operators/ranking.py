@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 
 
-# Largest row count numbered in a single ordered task. Callers pass ``partitions=1`` only
-# after counting their input exactly, so the bound is proven, not assumed.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def partitions_for(n_rows: int) -> int | None:
-    """``1`` (one ordered task) for a counted input of at most SINGLE_TASK_ROWS rows, else None."""
-    return 1 if n_rows <= SINGLE_TASK_ROWS else None
-
-
 def _order_cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -38,9 +28,6 @@ def global_row_number(df: DataFrame, order, name: str = "row_num",
     """
     spark = df.sparkSession
     cols = _order_cols(order)
-    if partitions == 1:
-        # The caller vouches that the input is small (a bounded lookup): one ordered task.
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n_parts, *cols)
               .sortWithinPartitions(*cols)

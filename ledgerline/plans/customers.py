@@ -92,11 +92,3 @@ def as_of_versions(facts: DataFrame, dim: DataFrame) -> DataFrame:
     j = facts.select("transaction_id", "customer_id", "transaction_date").join(v, cond, "left")
     return j.select("transaction_id", "customer_id", "version_valid_from", "segment_at_sale",
                     "value_tier_at_sale")
-
-
-def current_versions(dim: DataFrame) -> DataFrame:
-    return dim.where("is_current")
-
-
-def empty_dim(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.DIM_CUSTOMER)

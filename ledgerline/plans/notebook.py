@@ -28,7 +28,7 @@ from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
 from ..operators.quantiles import box_stats, median_decimal, tertile_edges, approx_tertile_edges, tier_by_edges
-from ..operators.ranking import (first_rows, global_row_number, line_position, partitions_for,
+from ..operators.ranking import (first_rows, global_row_number, line_position,
                                  row_numbers_within, stable_hash_unit)
 from ..session import checkpointed
 from ..sources.tables import with_load_order
@@ -162,7 +162,7 @@ def rfm_scores(rows: DataFrame, amount: str, monetary_type: str) -> DataFrame:
     n_rows = per.count()
     n = F.lit(n_rows)
     for metric, rank in (("recency", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):
-        per = global_row_number(per, [metric, "customer_id"], rank, partitions=partitions_for(n_rows))
+        per = global_row_number(per, [metric, "customer_id"], rank)
     scored = (per.withColumn("r_score", (4 - R.rank_tertile(F.col("_rr"), n)).cast("int"))
               .withColumn("f_score", R.rank_tertile(F.col("_fr"), n))
               .withColumn("m_score", R.rank_tertile(F.col("_mr"), n)))

@@ -30,9 +30,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..functions import calendar as C
-from ..operators.ranking import first_rows, global_row_number, partitions_for
+from ..operators.ranking import first_rows, global_row_number
 from ..operators.scd2 import changed_keys, close_versions
-from ..session import completed_write, input_key, path_exists, work_root
+from ..session import checkpointed, completed_write, input_key, path_exists, work_root
 from ..sources.tables import load_plan, read_table
 from .customers import latest_location, prepare_rfm_snapshot
 from .prepare import finish, prepared_before_imputation
@@ -294,8 +294,7 @@ class Warehouse:
                           .select(*key, "lat", "lon", "line_no"), key, "line_no")
         cond = [seen[c].eqNullSafe(old[c]) for c in key]
         new = seen.join(old, cond, "left_anti")
-        numbered = global_row_number(new.select(*key, "lat", "lon"), [F.col(c).asc_nulls_first() for c in key],
-                                     "_n", partitions=1)
+        numbered = global_row_number(new.select(*key, "lat", "lon"), [F.col(c).asc_nulls_first() for c in key], "_n")
         added = numbered.withColumn("branch_id", (F.lit(start) + F.col("_n")).cast("long"))
         cols = [f.name for f in schemas.DIM_BRANCH.fields]
         return old.select(*cols).unionByName(added.select(*cols))
@@ -514,15 +513,13 @@ def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame
     """
     ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp_ntz")
     snap = prepare_rfm_snapshot(rfm_lines)
-    opened = changed_keys(old, snap, "customer_id", ["value_tier"]).persist()
+    opened = checkpointed(changed_keys(old, snap, "customer_id", ["value_tier"]))
     n_opened = opened.count()
     closed = close_versions(old, opened, "customer_id", ts)
     geo = ["region", "branch", "department", "city", "country"]
     prev_loc = old.where("is_current").select("customer_id", *[F.col(c).alias(f"_p_{c}") for c in geo])
     start = _max_key(old, "customer_sk") if start_key is None else start_key
-    # The exact count is known: a modest set is numbered in one ordered task, a large one by
-    # the distributed range-partitioned row number.
-    numbered = global_row_number(opened, ["customer_id"], "_n", partitions=partitions_for(n_opened))
+    numbered = global_row_number(opened, ["customer_id"], "_n")
     if prepared is not None:
         numbered = numbered.join(latest_location(prepared), "customer_id", "left")
     else:

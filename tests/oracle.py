@@ -14,8 +14,10 @@ TABLES = ["raw_transactions", "rfm_snapshots", "load_batches", "branches", "prod
           "dashboard_users", "reported_measures"]
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, **views: pd.DataFrame) -> pd.DataFrame:
     con = duckdb.connect()
+    for name, frame in views.items():
+        con.register(name, frame)
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -82,16 +82,11 @@ def test_first_rows_matches_first_per_key(spark):
     assert a == b and len(a) == 4
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_exact_quantiles_match_numpy_and_spark(spark, monkeypatch, distributed):
+def test_exact_quantiles_match_numpy_and_spark(spark):
     from pyspark.sql import functions as F
 
-    from ledgerline.operators import ranking
     from ledgerline.operators.quantiles import exact_quantiles
 
-    if distributed:
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-
     rnd = random.Random(1)
     rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 50)) / 4) for _ in range(777)]
     rows += [("a", None), ("d", 3.0)]
@@ -107,3 +102,5 @@ def test_exact_quantiles_match_numpy_and_spark(spark, monkeypatch, distributed):
     spark_q = df.agg(*[F.percentile("v", F.lit(p)).alias(f"s{i}") for i, p in enumerate(ps)]).first()
     assert all(whole[f"q{i}"] == spark_q[f"s{i}"] for i in range(len(ps)))
     assert exact_quantiles(df.where("v is null"), "v", ps).count() == 0
+    tied = exact_quantiles(spark.createDataFrame([(15.12,)] * 5 + [(20.0,)], "v double"), "v", [1 / 3, 2 / 3]).first()
+    assert (tied["q0"], tied["q1"]) == (15.12, 15.12)

@@ -69,17 +69,14 @@ def test_tier_edges_first_match_wins_on_ties(spark):
     assert tiers == {"Low": 6, "Medium": 0, "High": 0}
 
 
-def test_rfm_distributed_ranks_equal_single_task_ranks(spark, monkeypatch):
-    import random
+def test_rfm_ranks_break_ties_by_customer(spark):
+    # Made-up lines: nine customers tied on every measure; ranks follow the customer id.
+    rows = [tx(1, i, f"T{i}", "2024-01-01", f"C{i}", "Laptop", "1", "100") for i in range(1, 10)]
+    found = {r["customer_id"]: r["rfm_score"] for r in nb.rfm_table(nb.clean_transactions(*_frames(spark, rows))).collect()}
+    assert found == {f"C{i}": ("311", "222", "133")[(i - 1) // 3] for i in range(1, 10)}
 
-    from ledgerline.operators import ranking
 
-    rnd = random.Random(5)
-    # Made-up lines: 40 customers with tied recency, frequency and spend values.
-    rows = [tx(1, i, f"T{i}", f"2024-0{rnd.randint(1, 9)}-1{rnd.randint(0, 9)}", f"C{rnd.randint(1, 40):03d}",
-               "Laptop", "1", str(rnd.choice([100, 200, 300]))) for i in range(1, 301)]
+def test_tied_amounts_with_cents_are_all_low(spark):
+    rows = [tx(1, i, f"T{i}", "2024-01-01", "C1", "Laptop", "1", "15.12") for i in range(1, 6)]
     clean = nb.clean_transactions(*_frames(spark, rows))
-    single = sorted(tuple(r) for r in nb.rfm_table(clean).collect())
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-    distributed = sorted(tuple(r) for r in nb.rfm_table(clean).collect())
-    assert single == distributed and len(single) == 40
+    assert {r["value_tier"]: r["lines"] for r in nb.tier_edges_table(clean).collect()} == {"Low": 5, "Medium": 0, "High": 0}
