@@ -68,7 +68,7 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = raw.groupBy("batch_id", *data).agg(F.count(F.lit(1)).alias("n"))
     per_batch = groups.groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("distinct_lines"))
-    overall = (raw.groupBy(*data).agg(F.count(F.lit(1)).alias("n"))
+    overall = (groups.groupBy(*data).agg(F.sum("n").alias("n"))
                .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
                     F.count(F.lit(1)).cast("long").alias("distinct_lines"))
                .select(F.lit(None).cast("long").alias("batch_id"), "lines", "distinct_lines"))

@@ -61,18 +61,15 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     return best.select(*keys, *[F.col("_first")[c].alias(c) for c in others])
 
 
-def first_rows(df: DataFrame, keys, order: str, within=()) -> DataFrame:
-    """Keep, per key, the row with the smallest ``order``; ``order`` must be unique within ``within``.
+def first_rows(df: DataFrame, keys, order: str) -> DataFrame:
+    """Keep, per key, the row with the smallest ``order``, which must not repeat within a key.
 
-    A hash aggregate finds the smallest ``order`` of each key (combined map-side, so a hot
-    key shrinks before the shuffle), then a semi-join on (``within``, ``order``) keeps those
-    rows. That join key identifies single rows (landed lines never repeat a batch and line
-    number), so a hot key cannot concentrate it. NULL keys form one group.
+    Spark trims each partition to the first row per key before the shuffle, so a hot key
+    sends one row per task, and the input is read once. NULL keys form one group.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    within = list(within)
-    firsts = df.groupBy(*keys).agg(F.min(order).alias(order)).select(*within, order)
-    return df.join(firsts, [*within, order], "left_semi")
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_first", first).where("_first = 1").drop("_first")
 
 
 def line_position(seq: str = "load_seq", line: str = "line_no") -> Column:

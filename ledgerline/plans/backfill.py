@@ -87,7 +87,7 @@ def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) ->
                   .select(*[f.name for f in schemas.DIM_BRANCH.fields]))
 
     # Facts: first batch wins; the customer version current right after that batch.
-    first = first_rows(prepared, ["transaction_id"], "load_seq", within=["transaction_id"])
+    first = first_rows(prepared, ["transaction_id"], "load_seq")
     keys = first.select("customer_id", "load_seq").distinct()
     marks = (keys.withColumn("_kind", F.lit(1))
              .unionByName(versions.select("customer_id", F.col("open_seq").alias("load_seq"),

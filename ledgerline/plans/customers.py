@@ -20,7 +20,7 @@ def prepare_rfm_snapshot(rfm_lines: DataFrame) -> DataFrame:
     monetary keeps only digits, '.' and '-' before parsing.
     """
     lines = rfm_lines.withColumn("_cid", P.blank_to_null("customer_id")).where(F.col("_cid").isNotNull())
-    first = first_rows(lines, ["batch_id", "_cid"], "line_no", within=["batch_id"])
+    first = first_rows(lines, ["batch_id", "_cid"], "line_no")
     return first.select(
         F.col("batch_id").cast("long").alias("batch_id"),
         F.col("_cid").alias("customer_id"),

@@ -80,7 +80,7 @@ def prepared_before_imputation(raw: DataFrame, load_batches: DataFrame,
     # the shuffle that finds each id's first line moves less data.
     std = standardise(lines.where("keep"))
     if per_batch:
-        return first_rows(std, ["batch_id", "transaction_id"], "line_no", within=["batch_id"])
+        return first_rows(std, ["batch_id", "transaction_id"], "line_no")
     first = first_rows(std.withColumn("_pos", line_position()), ["transaction_id"], "_pos")
     return first.drop("_pos")
 

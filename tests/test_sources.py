@@ -26,6 +26,19 @@ def test_csv_round_trip_by_header_name(spark, tmp_path):
     assert got["T2"]["customer_id"] is None and got["T2"]["lat"] is None
 
 
+def test_transaction_files_are_read_by_their_own_header(spark, tmp_path):
+    # Made-up files: another column order, a repeated name, an unknown and several missing columns.
+    texts = {7: ' City,Price, Transaction ID,line no,Note,city\n" Gda ""x"", a\nb ",nan,T1,1,n,other\n"",,T2,2,n,other\n',
+             8: "Line No,Product Name\n5, hea \n"}
+    for batch, text in texts.items():
+        (tmp_path / str(batch)).mkdir()
+        (tmp_path / str(batch) / "lines.csv").write_text(text)
+    got = {r["line_no"]: r for r in files.load_transaction_files(spark, {b: str(tmp_path / str(b)) for b in texts}).collect()}
+    assert (got[1]["batch_id"], got[1]["city"], got[1]["price"], got[1]["product_name"]) == (7, ' Gda "x", a\nb ', "nan", "Other")
+    assert got[2]["city"] is None and got[2]["price"] is None and got[2]["transaction_id"] == "T2"
+    assert (got[5]["batch_id"], got[5]["product_name"], got[5]["city"], got[5]["lat"]) == (8, " hea ", None, None)
+
+
 def test_database_replace_round_trip(spark, tmp_path):
     url = database.embedded_url(os.path.join(str(tmp_path), "db"))
     first = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "month string, n int")
