@@ -34,11 +34,16 @@ END_OF_DOCUMENT = b"\0\0\0\0"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The vocabularies' own token, one id wherever a text has it. Its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class TokenIds:
     """Token ids of texts as little-endian 32-bit bytes, with a cache of words seen before.
 
     No token crosses a single space between two other characters, so texts are cut there and
-    each distinct piece is encoded once. Texts with longer runs of white space are encoded whole.
+    each distinct piece is encoded once. Texts with longer runs of white space, or with the
+    vocabulary's own ``<|endoftext|>``, are encoded whole.
     """
 
     _OTHER_SPACING = re.compile(r" \s| \Z")
@@ -46,7 +51,8 @@ class TokenIds:
     def __init__(self, rank_file: str, most_words: int = 200_000):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                           special_tokens={END_OF_TEXT: len(ranks)})
         self._known: dict[str, bytes] = {}
         self._most = most_words
 
@@ -60,6 +66,8 @@ class TokenIds:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return np.asarray(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         if self._OTHER_SPACING.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")

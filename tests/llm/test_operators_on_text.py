@@ -289,6 +289,16 @@ def test_packing(docs, corpus, empty):
     assert packing.pack(packing.tokenised_pieces(empty.select("doc_id", "text"), packing.rank_file())).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_token_ids_equal_the_tokenizers_own():
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = packing.TokenIds(packing.rank_file())
+    for text in ["", " ", "it's  we'LL\n\n go ", "a\u00a0b \u3000c", "\x00 \U0001F600", "<|endoftext|>", "x\n <|endoftext|>  y",
+                 "<|endoftext|><|endoftext|>a b<|endoftext|> ", "<|endoftext |>"]:
+        assert np.frombuffer(ids(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text
+
+
 def test_best_fit_respects_every_limit():
     lengths = np.random.default_rng(8).integers(1, 77, 400)
     sequence, offset = packing.best_fit(lengths, (100, 5, 6000))
