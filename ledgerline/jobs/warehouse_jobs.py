@@ -11,7 +11,7 @@ from ..plans import customers as cust
 from ..plans.prepare import prepare_facts as prepare_rows
 from ..plans.prepare import prepared_before_imputation, keep_rule, rejection_reason, conform_lines
 from ..plans.warehouse import loaded_warehouse, warehouse_for
-from ..operators.quantiles import median_decimal
+from ..operators.quantiles import group_medians
 from ..operators.ranking import first_rows, line_position
 from ..session import work_root
 from ..sources.tables import batch_order, read_table, with_load_order
@@ -47,16 +47,13 @@ def reset_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines staged per batch and file kind; staging a batch twice adds nothing."""
-    wh = warehouse_for(spark, data_dir)
-    tx, rfm = _t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "rfm_snapshots")
-    lb = _t(spark, data_dir, "load_batches")
-    for rec in lb.select("batch_id").collect():
-        wh.stage_batch(int(rec["batch_id"]), tx, rfm, count=False)
+    wh, lb = warehouse_for(spark, data_dir, fresh="staging"), _t(spark, data_dir, "load_batches")
+    ids = [int(rec["batch_id"]) for rec in lb.select("batch_id").collect()]
+    wh.stage(data_dir, ids)
     counts = None
     for kind, table in (("transactions", "raw_transactions"), ("rfm", "raw_rfm")):
-        c = (spark.read.parquet(wh.path("stage", table))
-             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines_staged"))
-             .select(F.col("batch_id").cast("long"), F.lit(kind).alias("kind"), "lines_staged"))
+        c = (wh.staged(table, ids).groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines_staged"))
+             .select("batch_id", F.lit(kind).alias("kind"), "lines_staged"))
         counts = c if counts is None else counts.unionByName(c)
     kinds = (lb.select(F.col("batch_id").cast("long"), F.lit("transactions").alias("kind"))
              .unionByName(lb.select(F.col("batch_id").cast("long"), F.lit("rfm").alias("kind"))))
@@ -95,7 +92,10 @@ SALES_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "customer_
 
 
 def mart_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_warehouse(spark, data_dir).table("mart", "fact_sales").select(*SALES_COLUMNS)
+    """The reporting fact; also publishes the mart's dimensions as catalog tables."""
+    wh = loaded_warehouse(spark, data_dir)
+    wh.publish()
+    return wh.table("mart", "fact_sales").select(*SALES_COLUMNS)
 
 
 def mart_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +259,8 @@ def batch_arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of usable (positive) unit prices per canonical product."""
     pre = prepared_before_imputation(_t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches"))
-    return (pre.where(F.col("price").isNotNull()).groupBy("product_name")
-            .agg(F.count(F.lit(1)).cast("long").alias("n_prices"), median_decimal("price").alias("median_price")))
+    return (group_medians(pre, "price", ["product_name"], "price")
+            .select("product_name", F.col("n_price").alias("n_prices"), F.col("price").alias("median_price")))
 
 
 def approx_product_median_price(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -1,11 +1,7 @@
-"""Exact and approximate quantiles, tertile edges and box-plot numbers.
-
-Two exact methods. Spark's ``percentile`` aggregate keeps a value -> count map per group and
-merges the maps map-side; it is used for medians of prices, whose distinct values per
-product are bounded by the price domain. ``exact_quantiles`` ranks distinct values with a
-range-partitioned running count, so no task holds a whole group; it serves values with
-unbounded distinct counts (line amounts, customer spend). The approximate variants use
-mergeable sketches with bounded memory.
+"""Exact and approximate quantiles, medians, tertile edges and box-plot numbers.
+
+``exact_quantiles`` ranks distinct values with a range-partitioned running count, so no task
+holds a whole group. The approximate variants use mergeable sketches with bounded memory.
 """
 
 from __future__ import annotations
@@ -14,21 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(c) -> Column:
-    """Interpolated median (mean of the two middle values for an even count), as a double."""
-    return F.percentile(F.col(c) if isinstance(c, str) else c, F.lit(0.5))
-
-
-def median_decimal(c, scale: int = 3, precision: int = 13) -> Column:
-    """Exact median of a 2-place decimal column, exact at 3 places (x.xx5 stays x.xx5)."""
-    return F.round(exact_median(c), scale).cast(f"decimal({precision},{scale})")
+def group_medians(df: DataFrame, value: str, by=(), name: str = "median") -> DataFrame:
+    """Exact median of a 2-place decimal per group of ``by``, exact at 3 places (x.xx5 stays x.xx5).
 
-
-def group_medians(df: DataFrame, value: str, by: list[str], name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group of ``by`` over non-NULL values."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*by)
-            .agg(median_decimal(value).alias(name), F.count(value).alias(f"n_{name}")))
+    One row per group that has a value, with the number of values in ``n_<name>``.
+    """
+    q = exact_quantiles(df, value, [0.5], by=by)
+    return q.select(*by, F.round("q0", 3).cast("decimal(13,3)").alias(name), F.col("n").alias(f"n_{name}"))
 
 
 def tertile_edges(df: DataFrame, value: str) -> DataFrame:

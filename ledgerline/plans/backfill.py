@@ -27,7 +27,6 @@ from .. import schemas
 from ..operators.ranking import first_rows, global_row_number
 from ..sources.tables import batch_order
 from .customers import prepare_rfm_snapshot
-from .prepare import finish, prepared_before_imputation
 
 GEO = ["region", "branch", "department", "city", "country"]
 
@@ -55,12 +54,12 @@ def _versions(rfm: DataFrame, order: DataFrame, prepared: DataFrame) -> DataFram
             .withColumnRenamed("load_seq", "open_seq"))
 
 
-def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) -> dict[str, DataFrame]:
-    """The final warehouse tables and per-batch reports for every batch of the manifest."""
-    order = batch_order(load_batches).select("batch_id", "load_ts", "load_seq")
-    before = prepared_before_imputation(raw, load_batches, per_batch=True)
-    prepared = finish(before, per_batch=True, keep_lineage=True)
+def backfill_tables(prepared: DataFrame, rfm: DataFrame, load_batches: DataFrame) -> dict[str, DataFrame]:
+    """The final warehouse tables for every batch of the manifest.
 
+    ``prepared`` has each batch's prepared facts with their lineage; it is read several times.
+    """
+    order = batch_order(load_batches).select("batch_id", "load_ts", "load_seq")
     versions = _versions(rfm, order, prepared)
     versions = global_row_number(versions, ["open_seq", "customer_id"], "customer_sk")
     dim_customer = versions.select(
@@ -81,9 +80,8 @@ def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) ->
     seen = (prepared.where(F.col("branch").isNotNull())
             .select(*key, "lat", "lon", (F.col("load_seq") * F.lit(1 << 40) + F.col("line_no")).alias("_pos")))
     firsts = first_rows(seen, key, "_pos")
-    dim_branch = (firsts.withColumn("_seq", F.floor(F.col("_pos") / F.lit(1 << 40)))
-                  .withColumn("branch_id", F.row_number().over(
-                      Window.orderBy("_seq", *[F.col(c).asc_nulls_first() for c in key])).cast("long"))
+    firsts = firsts.withColumn("_seq", F.floor(F.col("_pos") / F.lit(1 << 40)))
+    dim_branch = (global_row_number(firsts, ["_seq", *[F.col(c).asc_nulls_first() for c in key]], "branch_id")
                   .select(*[f.name for f in schemas.DIM_BRANCH.fields]))
 
     # Facts: first batch wins; the customer version current right after that batch.
@@ -104,9 +102,8 @@ def backfill_tables(raw: DataFrame, rfm: DataFrame, load_batches: DataFrame) ->
         has_branch = has_branch & F.col(c).isNotNull()
     facts = (first.join(current_at, ["customer_id", "load_seq"], "left")
              .join(F.broadcast(dim_product.select("product_id", "product_name")), "product_name", "left")
-             .join(F.broadcast(dim_branch.select("branch_id", *key)), key, "left")
+             .join(dim_branch.select("branch_id", *key), key, "left")
              .withColumn("has_branch", has_branch)
              .withColumn("branch_id", F.when(F.col("has_branch"), F.col("branch_id")))
              .withColumnRenamed("batch_id", "first_batch_id"))
-    return {"before_imputation": before, "prepared": prepared, "dim_customer": dim_customer, "dim_product": dim_product,
-            "dim_branch": dim_branch, "facts": facts, "order": order}
+    return {"dim_customer": dim_customer, "dim_product": dim_product, "dim_branch": dim_branch, "facts": facts}

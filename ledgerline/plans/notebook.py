@@ -27,7 +27,7 @@ from ..functions import calendar as C
 from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
-from ..operators.quantiles import box_stats, median_decimal, tertile_edges, approx_tertile_edges, tier_by_edges
+from ..operators.quantiles import box_stats, group_medians, tertile_edges, approx_tertile_edges, tier_by_edges
 from ..operators.ranking import (first_rows, global_row_number, line_position,
                                  row_numbers_within, stable_hash_unit)
 from ..session import checkpointed
@@ -61,17 +61,17 @@ def parse_lines(raw: DataFrame, load_batches: DataFrame) -> DataFrame:
 
 
 def deduplicate(parsed: DataFrame) -> DataFrame:
-    """Rule 4: exact duplicates, then repeated transaction ids, then missing customers."""
-    data = schemas.TX_DATA_COLUMNS
-    lines = parsed.withColumn("_pos", line_position())
-    exact = first_rows(lines, data, "_pos")
-    by_id = first_rows(exact, ["transaction_id"], "_pos")
+    """Rule 4: the first line of each transaction id, then no missing customers.
+
+    This drops exact duplicates too: the first line of an id is also the first of its copies.
+    """
+    by_id = first_rows(parsed.withColumn("_pos", line_position()), ["transaction_id"], "_pos")
     return by_id.where(F.col("customer_id").isNotNull()).drop("_pos")
 
 
 def exact_duplicates_dropped(parsed: DataFrame) -> DataFrame:
-    """One row: lines and the number of exact duplicates rule 4 drops."""
-    distinct = parsed.groupBy(*schemas.TX_DATA_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """One row: lines and the number of exact duplicates rule 4 drops (a refund is no copy of its sale)."""
+    distinct = parsed.groupBy(*schemas.TX_DATA_COLUMNS, "is_refund").agg(F.count(F.lit(1)).alias("n"))
     return distinct.agg(F.sum("n").cast("long").alias("lines"),
                         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("exact_duplicates_dropped"))
 
@@ -84,11 +84,11 @@ def impute_prices(df: DataFrame) -> DataFrame:
     single value, attached as a scalar subquery.
     """
     named = df.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
-    med = named.groupBy("product_name").agg(median_decimal("price").alias("_m"))
+    med = group_medians(named, "price", ["product_name"], "_m").select("product_name", "_m")
     step1 = (df.join(med, "product_name", "left")
              .withColumn("_price", F.coalesce(F.col("price").cast("decimal(13,3)"), F.col("_m")))
              .drop("_m"))
-    overall = step1.agg(median_decimal("_price").alias("_g"))
+    overall = group_medians(step1, "_price", name="_g").select("_g")
     filled = step1.withColumn("_price", F.coalesce(F.col("_price"), overall.scalar()))
     return filled.withColumn("price", F.round("_price", 2).cast(schemas.PRICE)).drop("_price")
 

@@ -90,6 +90,7 @@ def impute(facts: DataFrame, per_batch: bool = False) -> DataFrame:
     by = ["batch_id", "product_name"] if per_batch else ["product_name"]
     # One row per (batch,) canonical product: bounded by the product rules times batches.
     med = group_medians(facts, "price", by, "median_price").select(*by, "median_price")
+    med = facts.sparkSession.createDataFrame(med.collect(), med.schema)
     return (facts.join(F.broadcast(med), by, "left")
             .withColumn("quantity", F.coalesce("quantity", F.lit(1).cast(schemas.QTY)))
             .withColumn("price", F.coalesce(

@@ -2,21 +2,21 @@
 
 Storage layout under one root folder (Parquet everywhere, no in-place updates):
 
-* ``stage/raw_transactions/batch_id=B``, ``stage/raw_rfm/batch_id=B``: landed lines as text,
-  staged once per batch.
+* ``stage/raw_transactions/batch_id=B``, ``stage/raw_rfm/batch_id=B``: landed lines as text.
 * ``core/dim_product|dim_branch|dim_customer/seq=S``: a full dimension snapshot after the
   S-th loaded batch. A load writes the next snapshot and the commit switches to it.
 * ``core/fact_transactions/seq=S`` and ``mart/fact_sales|dim_date/seq=S``: rows appended by
   the S-th batch (append-only tables; readers prune to committed partitions).
 * ``mart.dim_product|dim_branch|branch|dim_customer``: published without copying. A
-  committed snapshot is immutable, so the commit of batch S publishes core snapshot S as
-  the mart's dimensions (the whole customer history is never rewritten just to publish).
+  committed snapshot is immutable, so these catalog tables (see ``publish``) point at the
+  last committed core snapshot; the customer history is never rewritten just to publish.
 * ``_commits/seq=S``: the load report of the S-th batch, written last. A batch is loaded
   exactly when its commit record exists, so a run stopped anywhere resumes after the last
   commit, and loading a committed batch again is a no-op.
 
 Every write goes to a folder owned by one batch and uses overwrite mode, so a retried
-batch replaces its own partial output instead of duplicating it.
+batch replaces its own partial output instead of duplicating it. A warehouse has one loader
+at a time.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from .. import schemas
 from ..functions import calendar as C
 from ..operators.ranking import first_rows, global_row_number
 from ..operators.scd2 import changed_keys, close_versions
-from ..session import checkpointed, completed_write, input_key, path_exists, work_root
+from ..session import checkpointed, file_listing, full_path, input_key, path_exists, work_root
 from ..sources.tables import load_plan, read_table
 from .customers import latest_location, prepare_rfm_snapshot
 from .prepare import finish, prepared_before_imputation
@@ -60,8 +60,11 @@ STAGE_TABLES = {
 }
 
 
+LANDED = {"raw_transactions": "raw_transactions", "raw_rfm": "rfm_snapshots"}  # stage table: landed table
+
+
 class IntegrityError(RuntimeError):
-    """A key check failed; the batch was not published."""
+    """A key check failed, or lines of a loaded batch changed; nothing was published."""
 
 
 @dataclass
@@ -75,8 +78,11 @@ def _with_seq(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("seq", LongType(), True)])
 
 
-def _without_batch(schema: StructType) -> StructType:
-    return StructType([f for f in schema.fields if f.name != "batch_id"])
+def batch_fingerprints(lines: DataFrame, schema: StructType) -> dict[int, tuple[int, str]]:
+    """Lines of each batch and the sum of their hashes: one row per batch."""
+    row = F.xxhash64(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).cast("decimal(38,0)")
+    per = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(row).cast("string").alias("h"))
+    return {int(r["batch_id"]): (int(r["n"]), r["h"]) for r in per.collect()}
 
 
 def _max_key(dim: DataFrame, key: str) -> int:
@@ -141,12 +147,13 @@ class Warehouse:
         df = self.spark.read.schema(_with_seq(schema)).option("basePath", base).parquet(base)
         return df.where(F.col("seq") <= seq).drop("seq")
 
-    def staged(self, table: str, batch_id: int) -> DataFrame:
-        schema = STAGE_TABLES[("stage", table)]
-        p = f"{self.path('stage', table)}/batch_id={batch_id}"
-        return (self.spark.read.schema(_without_batch(schema)).parquet(p)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .select(*[f.name for f in schema.fields]))
+    def staged(self, table: str, batch_ids: list[int]) -> DataFrame:
+        """The staged lines of some batches."""
+        schema, path = STAGE_TABLES[("stage", table)], self.path("stage", table)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        lines = self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return lines.where(F.col("batch_id").isin(batch_ids))
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The committed state of any core or mart table (the DataFrame is reused per commit)."""
@@ -190,21 +197,57 @@ class Warehouse:
             rows.append((layer, table, len(schema.fields)))
         return self.spark.createDataFrame(rows, "namespace string, table_name string, columns int")
 
+    def publish(self) -> None:
+        """Point the mart's dimension tables in the catalog at the last committed snapshots.
+
+        Any reader of the catalog sees a table switch from one whole snapshot to the next.
+        """
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS mart")
+        managed = {t.name for t in self.spark.catalog.listTables("mart") if t.tableType == "MANAGED"}
+        for (layer, table), core in PUBLISHED_DIMENSIONS.items():
+            if table in managed:
+                raise IntegrityError(f"{layer}.{table} is a managed table; not replacing it")
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SNAPSHOT_TABLES[core].fields)
+            at = f"{self.path(*core)}/seq={self.committed_seq()}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({cols}) USING parquet LOCATION '{at}'")
+            self.spark.sql(f"ALTER TABLE {layer}.{table} SET LOCATION '{at}'")
+            self.spark.catalog.refreshTable(f"{layer}.{table}")
+
     # ---------------------------------------------------------------------- staging
-    def stage_batch(self, batch_id: int, tx_lines: DataFrame, rfm_lines: DataFrame,
-                    count: bool = True) -> dict:
-        """Stage a batch's landed files as text, once. Returns staged line counts if asked."""
-        out = {}
-        for table, lines, schema in (("raw_transactions", tx_lines, schemas.STAGE_RAW_TRANSACTIONS),
-                                     ("raw_rfm", rfm_lines, schemas.STAGE_RAW_RFM)):
-            p = f"{self.path('stage', table)}/batch_id={batch_id}"
-            if not completed_write(self.spark, p):
-                cols = [F.col(f.name).cast(f.dataType).alias(f.name)
-                        for f in schema.fields if f.name != "batch_id"]
-                self._write(lines.where(F.col("batch_id") == batch_id).select(*cols), p)
-            if count:
-                out[table] = self.spark.read.parquet(p).count()
-        return out
+    def stage(self, data_dir: str, batch_ids: list[int]) -> None:
+        """Stage the landed lines of some batches as text, in one pass for all of them.
+
+        A batch staged again replaces its earlier lines.
+        """
+        for table, landed in LANDED.items():
+            lines = read_table(self.spark, data_dir, landed).where(F.col("batch_id").isin(batch_ids))
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGE_TABLES[("stage", table)].fields]
+            (lines.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(self.path("stage", table)))
+
+    def _staged_fingerprints(self, batch_ids: list[int]) -> dict[str, dict[int, tuple[int, str]]]:
+        return {t: batch_fingerprints(self.staged(t, batch_ids), STAGE_TABLES[("stage", t)]) for t in LANDED}
+
+    def _check_landed(self, data_dir: str) -> None:
+        """Raise if lines of a loaded batch changed since.
+
+        Only landed files newer than the last load are looked at, and of older ones only the
+        batches that have lines in a newer file.
+        """
+        reports = {int(r["batch_id"]): r for r in self.commits().collect()}
+        if not reports:
+            return
+        until = F.timestamp_millis(F.lit(max(r["landed_until"] for r in reports.values())))
+        for (table, landed), n, h in zip(LANDED.items(), ("lines_read", "rfm_lines_read"), ("lines_hash", "rfm_lines_hash")):
+            lines = read_table(self.spark, data_dir, landed)
+            newer = lines.where(F.col("_metadata.file_modification_time") > until).select("batch_id").distinct()
+            again = [int(r[0]) for r in newer.collect() if r[0] in reports]
+            if not again:
+                continue
+            now = batch_fingerprints(lines.where(F.col("batch_id").isin(again)), STAGE_TABLES[("stage", table)])
+            changed = [b for b in again if now[b] != (reports[b][n], reports[b][h])]
+            if changed:
+                raise IntegrityError(f"{landed}: lines of the loaded batches {changed} have changed")
 
     # ------------------------------------------------------------------------ loads
     def key_maxima(self, seq: int) -> dict:
@@ -214,32 +257,29 @@ class Warehouse:
         row = self.commits().where(F.col("seq") == seq).first()
         return {k: int(row[k]) for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
 
-    def load_batch(self, batch: Batch, staged: dict | None = None, keys: dict | None = None) -> dict:
+    def load_batch(self, batch: Batch, landed: dict, keys: dict | None = None) -> dict:
         """Load one staged batch: dimensions, facts, mart, checks, then the commit.
 
-        ``staged`` carries the staged line counts and ``keys`` the key maxima of the previous
-        commit when the caller already knows them.
+        ``landed`` is what the commit record says of the batch's landed lines; ``keys`` holds
+        the key maxima of the previous commit when the caller already knows them.
         """
-        spark, seq, prev = self.spark, batch.seq, batch.seq - 1
-        keys = keys or self.key_maxima(prev)
-        ts = F.lit(batch.load_ts).cast("timestamp_ntz")
-        manifest = spark.createDataFrame([(batch.batch_id, batch.load_ts)],
-                                         "batch_id long, load_ts timestamp_ntz")
-        raw = self.staged("raw_transactions", batch.batch_id)
-        rfm = self.staged("raw_rfm", batch.batch_id)
-        staged = staged or {"raw_transactions": raw.count(), "raw_rfm": rfm.count()}
+        keys = keys or self.key_maxima(batch.seq - 1)
+        manifest = self.spark.createDataFrame([(batch.batch_id, batch.load_ts)],
+                                              "batch_id long, load_ts timestamp_ntz")
+        raw = self.staged("raw_transactions", [batch.batch_id])
         before = prepared_before_imputation(raw, manifest, per_batch=True).persist()
-        prepared = finish(before, per_batch=True, keep_lineage=True).persist()
         try:
-            return self._load_prepared(batch, seq, prev, ts, rfm, prepared, staged, keys)
+            return self._load_prepared(batch, finish(before, per_batch=True, keep_lineage=True), landed, keys)
         finally:
-            prepared.unpersist()
             before.unpersist()
 
     def _snapshot_path(self, table: str, seq: int) -> str:
         return f"{self.path('core', table)}/seq={seq}"
 
-    def _load_prepared(self, batch, seq, prev, ts, rfm, prepared, staged, keys) -> dict:
+    def _load_prepared(self, batch: Batch, prepared: DataFrame, landed: dict, keys: dict) -> dict:
+        seq, prev = batch.seq, batch.seq - 1
+        ts = F.lit(batch.load_ts).cast("timestamp_ntz")
+        rfm = self.staged("raw_rfm", [batch.batch_id])
         # Dimensions first, so that a fact never points at an unpublished key.
         self._write(self._next_products(prev, prepared, keys["max_product_id"]),
                     self._snapshot_path("dim_product", seq))
@@ -249,12 +289,11 @@ class Warehouse:
         customers, opened = apply_rfm_snapshot(old, rfm, prepared, ts, batch.batch_id,
                                                start_key=keys["max_customer_sk"])
         self._write(customers, self._snapshot_path("dim_customer", seq))
-        small_maxima = self._check_dimensions(seq)
-
         facts = self._new_facts(prev, prepared, batch, seq)
         fact_path = f"{self.path('core', 'fact_transactions')}/seq={seq}"
         self._write(facts, fact_path)
         facts = self.spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(fact_path)
+        small_maxima = self._check_keys(seq, facts)
 
         # Publish the mart: the new core snapshots become its dimensions at commit; new sales and dates.
         self._write(self._sales(facts, seq), f"{self.path('mart', 'fact_sales')}/seq={seq}")
@@ -262,16 +301,23 @@ class Warehouse:
 
         report = {
             "batch_id": int(batch.batch_id), "load_ts": batch.load_ts, "seq": int(seq),
-            "lines_read": int(staged["raw_transactions"]), "rfm_lines_read": int(staged["raw_rfm"]),
-            "facts_prepared": prepared.count(), "facts_inserted": facts.count(), "versions_opened": opened,
+            **landed, "facts_prepared": prepared.count(), "facts_inserted": facts.count(), "versions_opened": opened,
             "max_product_id": small_maxima["product"], "max_branch_id": small_maxima["branch"],
             "max_customer_sk": keys["max_customer_sk"] + opened,
         }
-        self._write(self.spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1),
-                    f"{self.root}/_commits/seq={seq}")
-        self._seq = seq
+        self._commit([report])
         return report
 
+    def _commit(self, reports: list[dict]) -> None:
+        """Write commit records. The last one carries the success marker that makes them count."""
+        *earlier, last = reports
+        if earlier:
+            (self.spark.createDataFrame(earlier, schemas.LOAD_REPORT).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("seq").parquet(f"{self.root}/_commits"))
+        self._write(self.spark.createDataFrame([last], schemas.LOAD_REPORT).coalesce(1),
+                    f"{self.root}/_commits/seq={last['seq']}")
+        self._seq = last["seq"]
+
     # -------------------------------------------------------------------- dimensions
     def _next_products(self, prev: int, prepared: DataFrame, start: int) -> DataFrame:
         """Insert new canonical products; overwrite base price with this batch's mean."""
@@ -299,29 +345,30 @@ class Warehouse:
         cols = [f.name for f in schemas.DIM_BRANCH.fields]
         return old.select(*cols).unionByName(added.select(*cols))
 
-    def _check_dimensions(self, seq: int) -> dict:
-        """Key checks on the new dimension snapshots, in one job; raise before anything is published.
+    def _check_keys(self, seq: int, facts: DataFrame) -> dict:
+        """Key checks on the new dimension snapshots and facts, in one job; raise before the commit.
 
-        Returns the largest product and branch keys of the snapshots (small tables).
+        Returns the largest product and branch keys of the snapshots.
         """
-        cust = self.spark.read.schema(schemas.DIM_CUSTOMER).parquet(self._snapshot_path("dim_customer", seq))
-        prod = self.spark.read.schema(schemas.DIM_PRODUCT).parquet(self._snapshot_path("dim_product", seq))
-        branch = self.spark.read.schema(schemas.DIM_BRANCH).parquet(self._snapshot_path("dim_branch", seq))
-        bad_current = (cust.groupBy("customer_id").agg(F.count_if("is_current").alias("c"))
-                       .where("c <> 1").select(F.lit("customer_current").alias("k"), F.lit(1).alias("v")))
-        dup_product = (prod.groupBy("product_name").agg(F.count(F.lit(1)).alias("c"))
-                       .where("c > 1").select(F.lit("product_duplicate").alias("k"), F.lit(1).alias("v")))
+        cust, prod, branch = (self.snapshot("core", t, seq) for t in ("dim_customer", "dim_product", "dim_branch"))
+
+        def repeated(df, what, *key):
+            return df.groupBy(*key).agg(F.count(F.lit(1)).alias("v")).where("v > 1").select(F.lit(what).alias("k"), "v")
+        bad_current = (cust.groupBy("customer_id").agg(F.count_if("is_current").alias("v"))
+                       .where("v <> 1").select(F.lit("customers without exactly one current version").alias("k"), "v"))
+        wrong = (bad_current.unionByName(repeated(prod, "repeated product names", "product_name"))
+                 .unionByName(repeated(branch, "repeated branches", *schemas.BRANCH_KEY))
+                 .unionByName(repeated(facts, "repeated transaction ids", "transaction_id")))
         maxima = (prod.select(F.lit("product").alias("k"), F.col("product_id").alias("v"))
                   .unionByName(branch.select(F.lit("branch").alias("k"), F.col("branch_id").alias("v"))))
-        rows = (bad_current.unionByName(dup_product).unionByName(maxima)
+        rows = (wrong.unionByName(maxima)
                 .groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("m")).collect())
-        found = {r["k"]: r for r in rows}
-        bad = found["customer_current"]["n"] if "customer_current" in found else 0
-        dup = found["product_duplicate"]["n"] if "product_duplicate" in found else 0
-        if bad or dup:
-            raise IntegrityError(f"batch seq {seq}: {bad} customers without exactly one current "
-                                 f"version, {dup} duplicate product names")
-        return {k: int(found[k]["m"]) if k in found else 0 for k in ("product", "branch")}
+        largest = {"product": 0, "branch": 0}
+        largest |= {r["k"]: int(r["m"]) for r in rows if r["k"] in largest}
+        faults = [f"{r['n']} {r['k']}" for r in rows if r["k"] not in largest]
+        if faults:
+            raise IntegrityError(f"load {seq} not committed: {', '.join(faults)}")
+        return largest
 
     # -------------------------------------------------------------------------- facts
     def _new_facts(self, prev: int, prepared: DataFrame, batch: Batch, seq: int) -> DataFrame:
@@ -345,24 +392,27 @@ class Warehouse:
             has_branch = has_branch & F.col(c).isNotNull()
         out = (fresh.join(F.broadcast(products), "product_name", "left")
                .join(current, "customer_id", "left")
-               .join(F.broadcast(branches), schemas.BRANCH_KEY, "left")
+               .join(branches, schemas.BRANCH_KEY, "left")
                .withColumn("has_branch", has_branch)
                .withColumn("branch_id", F.when(F.col("has_branch"), F.col("branch_id")))
                .withColumn("first_batch_id", F.lit(batch.batch_id).cast("long")))
         return out.select(*[f.name for f in schemas.FACT_TRANSACTIONS.fields])
 
-    def _sales(self, facts: DataFrame, seq: int) -> DataFrame:
-        """Mart rows for new facts: completed, with a customer version, branch geography."""
+    def _sales(self, facts: DataFrame, seq: int, keep: tuple = ()) -> DataFrame:
+        """Mart rows for new facts: completed, with a customer version, branch geography.
+
+        ``keep`` names columns of the facts to carry along.
+        """
         branches = self.spark.read.schema(schemas.DIM_BRANCH).parquet(
             f"{self.path('core', 'dim_branch')}/seq={seq}")
         geo = schemas.GEO_COLUMNS + ["lat", "lon"]
         b = branches.select("branch_id", *[F.col(c).alias(f"_b_{c}") for c in geo])
         s = (facts.where((F.col("transaction_status") == "Completed") & F.col("customer_sk").isNotNull())
-             .join(F.broadcast(b), "branch_id", "left")
+             .join(b, "branch_id", "left")
              .withColumn("total_amount", F.round(F.col("quantity") * F.col("price"), 2).cast(schemas.AMOUNT)))
         for c in geo:
             s = s.withColumn(c, F.col(f"_b_{c}"))
-        return s.select(*[f.name for f in schemas.FACT_SALES.fields])
+        return s.select(*[f.name for f in schemas.FACT_SALES.fields], *keep)
 
     def _new_dates(self, facts: DataFrame, prev: int) -> DataFrame:
         """Calendar rows for fact dates not yet in the date dimension."""
@@ -387,80 +437,60 @@ class Warehouse:
         before any incremental load continues from it; the commit records come last.
         """
         from .backfill import backfill_tables
-        plan = load_plan(self.spark, data_dir)
+        spark, plan, until = self.spark, load_plan(self.spark, data_dir), _landed_until(self.spark, data_dir)
         n = len(plan)
         if n == 0:
             return self.commits()
-        spark = self.spark
         spark.createDataFrame([(n,)], "target long").write.mode("overwrite").parquet(f"{self.root}/_backfill")
-        tx = read_table(spark, data_dir, "raw_transactions")
-        rfm_landed = read_table(spark, data_dir, "rfm_snapshots")
-        for rec in plan:
-            self.stage_batch(rec["batch_id"], tx, rfm_landed, count=False)
-        raw = spark.read.schema(schemas.STAGE_RAW_TRANSACTIONS).parquet(self.path("stage", "raw_transactions"))
-        rfm = spark.read.schema(schemas.STAGE_RAW_RFM).parquet(self.path("stage", "raw_rfm"))
-        batches = [b for b in (r["batch_id"] for r in plan)]
-        raw = raw.where(F.col("batch_id").isin(batches))
-        rfm = rfm.where(F.col("batch_id").isin(batches))
+        batches = [int(b["batch_id"]) for b in plan]
+        self.stage(data_dir, batches)
         lb = read_table(spark, data_dir, "load_batches")
-        t = backfill_tables(raw, rfm, lb)
-        before = t["before_imputation"].persist()
-        prepared = t["prepared"].persist()
+        before = prepared_before_imputation(self.staged("raw_transactions", batches), lb, per_batch=True).persist()
         try:
-            self._write(t["dim_product"], self._snapshot_path("dim_product", n))
-            self._write(t["dim_branch"], self._snapshot_path("dim_branch", n))
-            self._write(t["dim_customer"], self._snapshot_path("dim_customer", n))
-            maxima = self._check_dimensions(n)
-            facts = t["facts"].withColumn("seq", F.col("load_seq"))
-            (facts.select(*[f.name for f in schemas.FACT_TRANSACTIONS.fields], "seq")
-             .write.mode("overwrite").partitionBy("seq").parquet(self.path("core", "fact_transactions")))
-            stored = (spark.read.schema(_with_seq(schemas.FACT_TRANSACTIONS))
-                      .option("basePath", self.path("core", "fact_transactions"))
-                      .parquet(self.path("core", "fact_transactions")))
-            sales = self._sales(stored.drop("seq"), n).join(stored.select("transaction_id", "seq"), "transaction_id")
-            sales.write.mode("overwrite").partitionBy("seq").parquet(self.path("mart", "fact_sales"))
+            prepared = finish(before, per_batch=True, keep_lineage=True)
+            t = backfill_tables(prepared, self.staged("raw_rfm", batches), lb)
+            for name in ("dim_product", "dim_branch", "dim_customer"):
+                self._write(t[name], self._snapshot_path(name, n))
+            path = self.path("core", "fact_transactions")
+            (t["facts"].withColumnRenamed("load_seq", "seq").select(*schemas.FACT_TRANSACTIONS.names, "seq")
+             .write.mode("overwrite").partitionBy("seq").parquet(path))
+            stored = spark.read.schema(_with_seq(schemas.FACT_TRANSACTIONS)).parquet(path)
+            maxima = self._check_keys(n, stored)
+            (self._sales(stored, n, keep=("seq",)).write.mode("overwrite").partitionBy("seq")
+             .parquet(self.path("mart", "fact_sales")))
             dates = (stored.groupBy(F.to_date("transaction_date").alias("date")).agg(F.min("seq").alias("seq")))
             (build_dim_date(dates).join(dates, "date").write.mode("overwrite").partitionBy("seq")
              .parquet(self.path("mart", "dim_date")))
-            dim_customer = spark.read.schema(schemas.DIM_CUSTOMER).parquet(self._snapshot_path("dim_customer", n))
-            reports = self._backfill_reports(plan, raw, rfm, prepared, stored, dim_customer, t["order"], maxima)
+            reports = self._backfill_reports(plan, prepared, stored, maxima, until)
         finally:
-            prepared.unpersist()
             before.unpersist()
-        for report in reports:
-            self._write(spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1),
-                        f"{self.root}/_commits/seq={report['seq']}")
-        self._seq = n
+        self._commit(reports)
         self._tables = {}
         return self.commits()
 
-    def _backfill_reports(self, plan, raw, rfm, prepared, facts, dim_customer, order_df, maxima) -> list[dict]:
+    def _backfill_reports(self, plan, prepared, facts, maxima, until) -> list[dict]:
         """One load report per batch, from per-batch counts (one row per batch each)."""
-        def per_batch(df, col="batch_id"):
+        def counts(df, col):
             return {int(r[0]): int(r[1]) for r in df.groupBy(col).count().collect()}
-        lines, rfm_lines = per_batch(raw), per_batch(rfm)
-        prepared_n, inserted = per_batch(prepared), per_batch(facts, "first_batch_id")
-        opened = per_batch(dim_customer, "opened_batch_id")
-        order = {int(r["batch_id"]): int(r["load_seq"]) for r in order_df.collect()}
-        # Key maxima after each batch: products and branches are numbered by first appearance.
-        prod_first = [int(r["f"]) for r in prepared.groupBy("product_name")
-                      .agg(F.min("load_seq").alias("f")).select("f").collect()]
-        branch_first = [int(r["f"]) for r in prepared.where(F.col("branch").isNotNull())
-                        .groupBy(*schemas.BRANCH_KEY).agg(F.min("load_seq").alias("f")).select("f").collect()]
-        reports, sk = [], 0
+
+        def first_seen(*key):
+            """Keys per load that first had them: products and branches are numbered by first appearance."""
+            return counts(prepared.where(F.col(key[0]).isNotNull()).groupBy(*key).agg(F.min("load_seq").alias("f")), "f")
+        landed = self._staged_fingerprints([b["batch_id"] for b in plan])
+        prepared_n, inserted = counts(prepared, "batch_id"), counts(facts, "first_batch_id")
+        opened = counts(self.snapshot("core", "dim_customer", len(plan)), "opened_batch_id")
+        products, branches = first_seen("product_name"), first_seen(*schemas.BRANCH_KEY)
+        reports, largest = [], [0, 0, 0]
         for rec in plan:
-            b, seq = int(rec["batch_id"]), order[int(rec["batch_id"])]
-            sk += opened.get(b, 0)
+            b, seq = int(rec["batch_id"]), int(rec["load_seq"])
+            largest = [k + new for k, new in zip(largest, (products.get(seq, 0), branches.get(seq, 0), opened.get(b, 0)))]
             reports.append({
-                "batch_id": b, "load_ts": rec["load_ts"], "seq": seq,
-                "lines_read": lines.get(b, 0), "rfm_lines_read": rfm_lines.get(b, 0),
+                "batch_id": b, "load_ts": rec["load_ts"], "seq": seq, **_landed_part(landed, b, until),
                 "facts_prepared": prepared_n.get(b, 0), "facts_inserted": inserted.get(b, 0),
                 "versions_opened": opened.get(b, 0),
-                "max_product_id": sum(1 for f in prod_first if f <= seq),
-                "max_branch_id": sum(1 for f in branch_first if f <= seq),
-                "max_customer_sk": sk,
+                **dict(zip(("max_product_id", "max_branch_id", "max_customer_sk"), largest)),
             })
-        if (reports[-1]["max_product_id"], reports[-1]["max_branch_id"]) != (maxima["product"], maxima["branch"]):
+        if largest[:2] != [maxima["product"], maxima["branch"]]:
             raise IntegrityError("backfill key maxima disagree with the written dimensions")
         return reports
 
@@ -469,39 +499,40 @@ class Warehouse:
         """Stage and load every batch of ``data_dir`` in load order; returns the load reports.
 
         Batches with a commit record are skipped, so running the load again changes nothing
-        and a run stopped after any batch resumes with the next one. With ``backfill=True``,
-        an empty warehouse with several pending batches is loaded set-based in one pass.
+        and a run stopped after any batch resumes with the next one. If lines of a loaded batch
+        changed since, it raises ``IntegrityError``. With ``backfill=True``, an empty warehouse
+        is loaded set-based in one pass.
         """
-        target = self.backfill_target()
-        if target and self.committed_seq() < target:
-            return self.backfill(data_dir)
-        plan = load_plan(self.spark, data_dir)
-        tx = read_table(self.spark, data_dir, "raw_transactions")
-        rfm = read_table(self.spark, data_dir, "rfm_snapshots")
-        if backfill and self.committed_seq() == 0 and len(plan) > 1:
+        if self.committed_seq() < self.backfill_target() or backfill and self.committed_seq() == 0:
             return self.backfill(data_dir)
+        until = _landed_until(self.spark, data_dir)
+        self._check_landed(data_dir)
         done = self.committed_batches()
-        pending = [rec for rec in plan if rec["batch_id"] not in done]
+        pending = [rec for rec in load_plan(self.spark, data_dir) if rec["batch_id"] not in done]
         if not pending:
             return self.commits()
-        # Lines per pending batch, one aggregate per landed table (one row per batch).
-        ids = [rec["batch_id"] for rec in pending]
-        counts = {}
-        for table, lines in (("raw_transactions", tx), ("raw_rfm", rfm)):
-            per = lines.where(F.col("batch_id").isin(ids)).groupBy("batch_id").count().collect()
-            counts[table] = {int(r["batch_id"]): int(r["count"]) for r in per}
-        seq = self.committed_seq()
-        keys = None
-        for rec in pending:
-            self.stage_batch(rec["batch_id"], tx, rfm, count=False)
-            staged = {t: counts[t].get(int(rec["batch_id"]), 0) for t in counts}
-            seq += 1
-            report = self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq), staged, keys)
+        ids = [int(rec["batch_id"]) for rec in pending]
+        self.stage(data_dir, ids)
+        landed, keys = self._staged_fingerprints(ids), None
+        for seq, rec in enumerate(pending, self.committed_seq() + 1):
+            report = self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq),
+                                     _landed_part(landed, int(rec["batch_id"]), until), keys)
             keys = {k: report[k] for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
-            done.add(rec["batch_id"])
         return self.commits()
 
 
+def _landed_until(spark: SparkSession, data_dir: str) -> int:
+    """When the newest landed file was written, in milliseconds."""
+    times = [at for name in LANDED.values() for _, _, at in file_listing(spark, f"{full_path(data_dir)}/{name}.parquet")]
+    return max(times, default=0)
+
+
+def _landed_part(landed: dict, batch_id: int, until: int) -> dict:
+    """The part of a load report about the batch's landed lines."""
+    (n, h), (rfm_n, rfm_h) = (landed[t].get(batch_id, (0, "0")) for t in ("raw_transactions", "raw_rfm"))
+    return {"lines_read": n, "rfm_lines_read": rfm_n, "lines_hash": h, "rfm_lines_hash": rfm_h, "landed_until": until}
+
+
 def apply_rfm_snapshot(old: DataFrame, rfm_lines: DataFrame, prepared: DataFrame | None, load_ts,
                        batch_id: int, start_key: int | None = None) -> tuple[DataFrame, int]:
     """The next customer dimension after one batch's RFM snapshot, and the versions opened.
@@ -548,31 +579,33 @@ def build_dim_date(dates: DataFrame) -> DataFrame:
         F.dayofweek(d).isin(1, 7).alias("is_weekend"))
 
 
+FORMAT = 2  # raise it when stored tables change their layout or meaning: they are then loaded anew
+
+
 def warehouse_for(spark: SparkSession, data_dir: str, fresh: str | None = None) -> Warehouse:
     """The warehouse fed by ``data_dir``, kept under the shared work folder.
 
-    The folder is keyed by the landed input, so every query over the same input shares one
-    loaded warehouse and a changed input gets its own. ``fresh`` names a separate
-    generation (for checks that must start from empty).
+    The folder depends on ``data_dir`` alone, so batches that land later are added to what is
+    loaded. ``fresh`` names a separate generation (for checks that must start from empty).
     """
-    key = input_key(spark, data_dir, "load_batches", "raw_transactions", "rfm_snapshots")
+    key = hashlib.sha1(full_path(data_dir).encode()).hexdigest()[:16]
     suffix = f"-{hashlib.sha1(fresh.encode()).hexdigest()[:8]}" if fresh else ""
-    return Warehouse(spark, f"{work_root(spark)}/warehouse/{key}{suffix}")
+    return Warehouse(spark, f"{work_root(spark)}/warehouse/{key}-{FORMAT}{suffix}")
 
 
-_LOADED: dict[tuple, Warehouse] = {}
+_LOADED: dict[tuple, tuple[str, Warehouse]] = {}
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse of ``data_dir`` with every landed batch loaded.
 
     An empty warehouse is backfilled set-based; one that already holds batches loads the
-    new ones batch by batch. Within one session, a warehouse already brought up to date is not checked again: its
-    folder is keyed by the input files, so new input means a new folder.
+    new ones batch by batch. Within a session, landed files are looked into again only after
+    their listing has changed.
     """
     wh = warehouse_for(spark, data_dir)
-    key = (id(spark), wh.root)
-    if key not in _LOADED:
+    key, files = (id(spark), wh.root), input_key(spark, data_dir, "load_batches", *LANDED.values())
+    if key not in _LOADED or _LOADED[key][0] != files:
         wh.load(data_dir, backfill=True)
-        _LOADED[key] = wh
-    return _LOADED[key]
+        _LOADED[key] = files, wh
+    return _LOADED[key][1]

@@ -153,4 +153,8 @@ LOAD_REPORT = StructType([
     StructField("max_product_id", LongType(), False),
     StructField("max_branch_id", LongType(), False),
     StructField("max_customer_sk", LongType(), False),
+    # What the batch was loaded from: sums of line hashes, and the newest landed file then (ms).
+    StructField("lines_hash", StringType(), False),
+    StructField("rfm_lines_hash", StringType(), False),
+    StructField("landed_until", LongType(), False),
 ])

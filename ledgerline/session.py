@@ -89,10 +89,7 @@ def code_version() -> str:
     return _CODE_VERSION[0]
 
 
-_INPUT_KEYS: dict[tuple, str] = {}
-
-
-def _file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(name, length, modification time) of every data file under ``path`` (metadata only)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,6 +104,11 @@ def _file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def full_path(path: str) -> str:
+    """A local path made absolute; a path with a scheme as it is."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def input_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A short stable key for a set of input tables and the code reading them.
 
@@ -114,15 +116,10 @@ def input_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
     sizes, modification times: file-system metadata, no Spark job), so that persisted
     results are reused only for the same input files and code.
     """
-    cache_key = (data_dir, tables)
-    if cache_key in _INPUT_KEYS:
-        return _INPUT_KEYS[cache_key]
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir, code_version()]
+    parts = [full_path(data_dir), code_version()]
     for name in tables:
-        parts.append(f"{name}:{_file_listing(spark, f'{data_dir}/{name}.parquet')}")
-    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-    _INPUT_KEYS[cache_key] = key
-    return key
+        parts.append(f"{name}:{file_listing(spark, f'{data_dir}/{name}.parquet')}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse_jobs import RELOAD_TABLES, integrity_checks, quarantine
 from ledgerline.operators.fingerprint import table_fingerprint
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.plans.warehouse import IntegrityError, Warehouse, loaded_warehouse
 
 from landed import batches, rfm, tx, write_tables
 
@@ -158,3 +158,41 @@ def test_backfill_then_next_batch_incrementally(spark, tmp_path_factory):
     for t in RELOAD_TABLES:
         assert table_fingerprint(mixed.table(*t)) == table_fingerprint(straight.table(*t)), t
     assert mixed.commits().count() == 3
+
+
+def test_batches_landing_in_a_session_are_added_and_changed_ones_refused(spark, tmp_path):
+    from ledgerline.jobs.measure_jobs import kpi_overview
+    data = str(tmp_path / "data")
+    write_tables(spark, data, [r for r in TX_ROWS if r[0] == 1], [r for r in RFM_ROWS if r[0] == 1], batches(1))
+    before = kpi_overview(spark, data).first()
+    first = loaded_warehouse(spark, data)
+    assert first.committed_seq() == 1
+    write_tables(spark, data, TX_ROWS, RFM_ROWS, batches(2))
+    assert kpi_overview(spark, data).first() != before
+    second = loaded_warehouse(spark, data)
+    assert second.root == first.root and second.committed_seq() == 2
+    assert {r["transaction_id"]: r["first_batch_id"] for r in second.table("core", "fact_transactions").collect()} == {
+        "T1": 1, "T2": 1, "T4": 1, "T5": 1, "T6": 2, "T7": 2}
+    write_tables(spark, data, TX_ROWS[1:], RFM_ROWS, batches(2))
+    with pytest.raises(IntegrityError, match="batches \\[1\\]"):
+        loaded_warehouse(spark, data)
+
+
+@pytest.mark.parametrize("method, message", [("_new_facts", "transaction ids"), ("_next_branches", "branches")])
+def test_repeated_keys_stop_the_commit(spark, landing, tmp_path, monkeypatch, method, message):
+    right = getattr(Warehouse, method)
+    monkeypatch.setattr(Warehouse, method, lambda self, *a: right(self, *a).union(right(self, *a)))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(IntegrityError, match=message):
+        wh.load(landing[0])
+    assert Warehouse(spark, wh.root).committed_seq() == 0
+
+
+def test_mart_dimensions_are_published_in_the_catalog(spark, loaded, landing, tmp_path):
+    older = Warehouse(spark, str(tmp_path / "older"))
+    older.load(landing[1])
+    for wh in (older, loaded):  # a later publication switches the tables
+        wh.publish()
+        assert spark.table("mart.dim_customer").count() == wh.table("core", "dim_customer").count()
+    assert {r["product_name"] for r in spark.table("mart.dim_product").collect()} == {"Laptop", "Other", "Tablet"}
+    assert spark.table("mart.dim_branch").count() == spark.table("mart.branch").count() > 0
