@@ -8,7 +8,8 @@ cluster, and inside it every link is confirmed by the overlap of the whole sets.
 
 No pairs are listed. A cluster is searched with an index of the rarest shingles, which finds
 every pair over the threshold, and pairs already connected are skipped. A cluster too large
-for one task is cut into blocks, and each two blocks are searched together.
+for one task is cut into blocks. Each is searched together with the first block, and only
+parts that this leaves apart are compared further.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .connected import components
@@ -91,14 +92,16 @@ def candidate_clusters(nodes: DataFrame) -> DataFrame:
     return components(pairs.join(leads, "table_key").select("a", F.col("node").alias("b")).where("a != b").distinct())
 
 
-def linked_groups(sets: list[np.ndarray], percent: int, block: np.ndarray | None = None) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], percent: int, label: np.ndarray, block: np.ndarray) -> np.ndarray:
     """A label per set, equal for sets connected by links of at least ``percent`` similarity.
 
-    Two sets over the threshold share one of their rarest elements; those are indexed. With
-    ``block``, only links between different blocks are searched.
+    Two sets over the threshold share one of their rarest elements; those are indexed. Sets
+    with equal ``label`` are connected already. Each label is the position of one of its sets.
+    Links inside a block are not searched where there are several blocks.
     """
+    label = label.copy()
+    across = (block != block[0]).any()
     sizes = np.array([len(s) for s in sets])
-    label = np.arange(len(sets))
     values, ids, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     own = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -118,7 +121,7 @@ def linked_groups(sets: list[np.ndarray], percent: int, block: np.ndarray | None
         near = np.unique(np.concatenate([who[a:b] for a, b in zip(begin, end)]))
         near = near[(near < i) & (label[near] != label[i])]
         near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
-        if block is not None:
+        if across:
             near = near[block[near] != block[i]]
         if not len(near):
             continue
@@ -132,33 +135,26 @@ def linked_groups(sets: list[np.ndarray], percent: int, block: np.ndarray | None
     return label
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, task_rows: int) -> DataFrame:
-    """Links (a, b) that connect exactly the nodes of each cluster that true links connect."""
-    sized = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = (clusters.join(sized, "component")
-               .withColumn("blocks", F.ceil(F.col("n") / task_rows).cast("int"))
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    tasks = max(1, clusters.count() // task_rows)
-    # Small clusters share a task. In a large one, each block meets itself and every other block.
-    members = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .withColumn("task", F.when(F.col("blocks") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(tasks))))
-                           .otherwise(F.concat_ws("-", "component", F.least("block", "other"), F.greatest("block", "other"))))
-               .withColumn("within", (F.col("blocks") == 1) | F.col("task").endswith(F.concat(F.lit("-"), F.col("block"), F.lit("-"), F.col("block")))))
+def confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what true links connect among the members of each task and cluster.
+
+    ``members`` has node, cluster, task, block and part, the component known so far.
+    """
     # Members grow with the corpus: the join is planned as a shuffle at every size.
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(
-        members.select("node", "component", "block", "task", "within").hint("merge"), "node")
+        members.select("node", "cluster", "task", "block", "part").hint("merge"), "node")
 
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         sets = list(shingle_sets(group["text"]))
-        cluster, node = group["component"].to_numpy(), group["node"].to_numpy()
-        block, within = group["block"].to_numpy(), group["within"].to_numpy(zero_copy_only=False)
+        cluster, node, part, block = (group[c].to_numpy() for c in ("cluster", "node", "part", "block"))
         order = np.argsort(cluster, kind="stable")
         links = []
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
             rows = rows[[len(sets[i]) > 0 for i in rows]]
             if len(rows) > 1:
-                label = linked_groups([sets[i] for i in rows], percent, None if within[rows].all() else block[rows])
+                _, first, back = np.unique(part[rows], return_index=True, return_inverse=True)
+                label = linked_groups([sets[i] for i in rows], percent, first[back], block[rows])
                 links.append(np.stack([node[rows[label]], node[rows]], axis=1))
         found = np.concatenate(links) if links else np.zeros((0, 2), np.int64)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
@@ -166,6 +162,47 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int, task_row
     return texts.groupBy("task").applyInArrow(search, "a long, b long").where("a != b")
 
 
+def _spread(rows: Column) -> Column:
+    """The number of a node's block, with ``rows`` blocks to choose from."""
+    return F.pmod(F.xxhash64("node"), rows)
+
+
+def connected_nodes(docs: DataFrame, clusters: DataFrame, percent: int, task_rows: int) -> DataFrame:
+    """(node, component) for the nodes of ``clusters`` that true links connect.
+
+    Small clusters share tasks. A cluster over ``task_rows`` is cut into blocks, and each is
+    searched together with the first one, which connects a group of close copies at a cost in
+    proportion to its size. Only parts still apart are then searched against each other.
+    """
+    clusters = clusters.withColumnRenamed("component", "cluster")
+    sized = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / task_rows).alias("blocks"))
+    tasks = max(1, clusters.count() // task_rows)
+    members = clusters.join(sized, "cluster").withColumn("own", _spread(F.col("blocks")))
+    everywhere = (F.col("own") == 0) & (F.col("blocks") > 1)
+    first = (members.withColumn("with", F.explode(F.when(everywhere, F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("own"))))
+             .withColumn("task", F.when(F.col("blocks") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("cluster"), F.lit(tasks))))
+                         .otherwise(F.concat_ws("-", "cluster", "with")))
+             .withColumns({"part": F.col("node"), "block": F.lit(0).cast("long")}))
+    found = stored(components(confirmed_links(docs, first, percent)), "linked-texts")
+
+    large = members.where("blocks > 1").select("cluster", "node")
+    parts = stored(large.join(found, "node", "left").select("cluster", "node", F.coalesce("component", "node").alias("part")), "parts")
+    # A part that fills a block has blocks of its own; the others of a cluster share theirs.
+    sizes = (parts.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("home", F.when(F.col("n") >= task_rows, F.col("part").cast("string")).otherwise("shared")))
+    homes = sizes.groupBy("cluster", "home").agg(F.ceil(F.sum("n") / task_rows).alias("blocks"))
+    placed = (parts.join(sizes.drop("n"), ["cluster", "part"]).join(homes, ["cluster", "home"])
+              .withColumn("block", F.xxhash64("home", _spread(F.col("blocks")))))
+    others = (homes.select("cluster", F.col("home").alias("other_home"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("k"))
+              .select("cluster", "other_home", F.xxhash64("other_home", "k").alias("other")))
+    apart = (placed.join(others, "cluster").where("home = 'shared' or home != other_home")
+             .withColumn("task", F.concat_ws("/", "cluster", F.least("block", "other"), F.greatest("block", "other"))))
+    more = stored(confirmed_links(docs, apart, percent), "links-between-parts")
+    if more.isEmpty():
+        return found
+    return components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
+
+
 def mark_near_duplicates(docs: DataFrame, percent: int = 85, task_rows: int = 2000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -183,7 +220,7 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 85, task_rows: int = 20
     nodes = (known.withColumnRenamed("doc_id", "node").join(equal, [*same, "node"])
              .select("node", "keys1", "keys2"))
     clusters = stored(candidate_clusters(nodes), "clusters")
-    found = components(confirmed_links(docs, clusters, percent, task_rows))
+    found = connected_nodes(docs, clusters, percent, task_rows)
     groups = equal.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (signed.join(groups, same, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
@@ -191,12 +228,13 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 85, task_rows: int = 20
                     (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).alias("kept")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept.
 
-    Rows that repeat a doc_id stay or go together; rows with a null doc_id stay.
+    Near duplicates share at least ``percent`` of their shingles. Rows that repeat a doc_id
+    stay or go together; rows with a null doc_id stay.
     """
-    gone = mark_near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
+    gone = mark_near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone.hint("merge"), F.col("doc_id") == F.col("gone_id"), "left_anti")
 
 
