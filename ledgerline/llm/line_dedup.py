@@ -5,7 +5,8 @@ distributed prefix doubling: from the ranks of all runs of 1 line come those of
 on, each step sorting pairs of ranks. Suffixes that agree on their first lines are neighbours
 in that order, an interval with a common prefix. Where the prefix has enough words, the
 earliest copy stays and the later ones are deleted; overlapping prefixes join into the
-maximal repeated runs.
+maximal repeated runs. Two kinds of prefix cover such a run to its last line: the shortest
+with enough words from each line on, and the shortest with enough words up to each line.
 
 A line that occurs once ends every common prefix, so only repeated lines take part. Doubling
 stops at the longest run needed for ``least_words`` words, as deeper ranks decide nothing.
@@ -32,10 +33,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def line_table(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, doc, at, line, id, need) of every line with a word.
+    """(doc_id, doc, at, line, id, need, most) of every line with a word.
 
     ``at`` counts these lines, ``line`` all lines. ``need`` is how many lines from here have
-    ``least_words`` words together; it is null where the text ends before.
+    ``least_words`` words together; it is null where the text ends before. Up to ``most``
+    lines from here, the run would have too few words without this line.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,21 +55,22 @@ def line_table(docs: DataFrame, least_words: int) -> DataFrame:
                 at = np.arange(len(new)) - before[owner]
                 until = np.searchsorted(last + 1, new + least_words)  # the line that completes the words
                 need = until - np.arange(len(new)) + 1
+                most = np.maximum(need, np.minimum(np.append(until[1:], len(new)), before[owner + 1]) - np.arange(len(new)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(row + owner)), batch["doc"].take(pa.array(row + owner)), pa.array(at.astype(np.int32)),
                      pa.array(number[new].astype(np.int32)), pa.array(word_hashes(data, starts[new], ends[last]).view(np.int64)),
-                     pa.array(need.astype(np.int32), mask=until >= before[owner + 1])],
-                    ["doc_id", "doc", "at", "line", "id", "need"])
+                     pa.array(need.astype(np.int32), mask=until >= before[owner + 1]), pa.array(most.astype(np.int32))],
+                    ["doc_id", "doc", "at", "line", "id", "need", "most"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "doc", "text").mapInArrow(
-        lines, f"doc_id {id_type}, doc long, at int, line int, id long, need int")
+        lines, f"doc_id {id_type}, doc long, at int, line int, id long, need int, most int")
 
 
-def _ahead(ranks: DataFrame, step) -> DataFrame:
-    """``ranks`` with the rank found ``step`` lines further on; rows without one are dropped."""
+def _ahead(rows: DataFrame, step, ranks: DataFrame) -> DataFrame:
+    """``rows`` with the rank found ``step`` lines further on; rows without one are dropped."""
     later = ranks.select("doc", F.col("at").alias("to"), F.col("rank").alias("next"))
-    return ranks.withColumn("to", F.col("at") + step).join(later, ["doc", "to"]).drop("to")
+    return rows.withColumn("to", F.col("at") + step).join(later, ["doc", "to"]).drop("to")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 20) -> DataFrame:
@@ -79,16 +82,18 @@ def repeated_runs(docs: DataFrame, least_words: int = 20) -> DataFrame:
     lines = stored(line_table(docs, least_words).dropDuplicates(["doc", "at"]), "lines")
     often = lines.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
     ranks = stored(lines.join(often, "id").withColumnRenamed("id", "rank"), "ranked-runs")
-    deepest = ranks.agg(F.max("need")).first()[0] or 0
+    deepest = ranks.where("need IS NOT NULL").agg(F.max("most")).first()[0] or 0
     copies, length = [], 1
     while length <= deepest:
-        # Runs of ``need`` lines are two runs of ``length`` that overlap or touch.
-        own = _ahead(ranks, F.col("need") - length).where(F.col("need").between(length, 2 * length - 1))
+        # Runs of ``size`` lines are two runs of ``length`` that overlap or touch.
+        low, high = F.greatest("need", F.lit(length)), F.least("most", F.lit(2 * length - 1))
+        sized = ranks.where(F.col("need").isNotNull() & (low <= high)).withColumn("size", F.explode(F.sequence(low, high)))
+        own = _ahead(sized, F.col("size") - length, ranks)
         place = F.struct("doc_id", "doc", "at")
-        firsts = own.groupBy("need", "rank", "next").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        copies.append(own.join(firsts, ["need", "rank", "next"]).where(~place.eqNullSafe(F.col("first"))).select("doc", "at", "need"))
+        firsts = own.groupBy("size", "rank", "next").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        copies.append(own.join(firsts, ["size", "rank", "next"]).where(~place.eqNullSafe(F.col("first"))).select("doc", "at", "size"))
         if 2 * length <= deepest:
-            pairs = _ahead(ranks, length)
+            pairs = _ahead(ranks, length, ranks)
             order = global_row_number(pairs.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
                                       ["rank", "next"], "order")
             ranks = stored(pairs.join(order, ["rank", "next"]).drop("rank", "next").withColumnRenamed("order", "rank"), "ranked-runs")
@@ -98,7 +103,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 20) -> DataFrame:
     found = copies[0]
     for more in copies[1:]:
         found = found.unionByName(more)
-    gone = found.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("need") - 1)).alias("at")).distinct()
+    gone = found.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at")).distinct()
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))  # constant inside a run
     return (gone.join(lines.select("doc", "at", "line"), ["doc", "at"]).withColumn("run", run)
             .groupBy("doc", "run").agg(F.min("line").alias("first_line"), F.max("line").alias("last_line")).drop("run"))

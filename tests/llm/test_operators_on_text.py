@@ -113,21 +113,21 @@ def test_quality_limits_adapt_to_the_source(spark):
 
 def test_line_dedup(docs, corpus, empty):
     least = 20
-    seen, expected = set(), {}
+    lines, texts = [], {}  # (text, line, content, words) of every line with a word, in order
     for i, text, *_ in sorted({r[:2] for r in corpus}, key=lambda r: (r[0] is not None, r[0] or 0)):
-        lines = (text or "").split("\n")
-        full = [(k, x.strip(" \t\n\x0b\x0c\r"), len(WORD.findall(x))) for k, x in enumerate(lines) if WORD.search(x)]
-        gone = set()
-        for a in range(len(full)):
+        texts[i, text] = (text or "").split("\n")
+        lines += [((i, text), k, x.strip(" \t\n\x0b\x0c\r"), len(WORD.findall(x))) for k, x in enumerate(texts[i, text]) if WORD.search(x)]
+    places, gone = collections.defaultdict(list), set()
+    for b, line in enumerate(lines):
+        for a in places[line[2]]:  # the longest run from here that also starts at ``a``
             n = 0
-            for b in range(a, len(full)):
-                n += full[b][2]
-                if n >= least:
-                    run = tuple(x[1] for x in full[a:b + 1])
-                    gone |= {x[0] for x in full[a:b + 1]} if run in seen else set()
-                    seen.add(run)
-                    break
-        expected[i] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
+            while b + n < len(lines) and lines[b + n][0] == line[0] and lines[a + n][0] == lines[a][0] and lines[a + n][2] == lines[b + n][2]:
+                n += 1
+            if sum(x[3] for x in lines[b:b + n]) >= least:
+                gone |= {x[:2] for x in lines[b:b + n]}
+        places[line[2]].append(b)
+    expected = {i: None if text is None else "\n".join(x for k, x in enumerate(own) if ((i, text), k) not in gone)
+                for (i, text), own in texts.items()}
     result = line_dedup.drop_repeated_lines(docs, least)
     assert result.columns == [*docs.columns, "n_lines", "n_removed", "n_runs"]
     found = by_id(result)
@@ -136,6 +136,14 @@ def test_line_dedup(docs, corpus, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_deletes_runs_to_their_last_line(spark):
+    words = [f"word{k}" for k in range(60)]
+    run = "\n".join([" ".join(words[:25]), " ".join(words[25:50]), "three short words", "and four short words"])
+    rows = [(1, run), (2, "before\n" + run + "\nafter"), (3, run), (4, "and four short words")]
+    found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in found.items()} == {1: run, 2: "before\nafter", 3: "", 4: "and four short words"}
+
+
 @pytest.mark.parametrize("task_rows", [2000, 5])
 def test_near_duplicates(docs, corpus, empty, task_rows):
     sets = {}
