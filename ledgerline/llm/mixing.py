@@ -5,75 +5,132 @@ block (from 0) between its release at floor(j / w) and its deadline at ceil((j +
 Taking the released block with the earliest deadline at each place of the stream keeps every
 source less than one block away from its exact share, at every moment.
 
-With weights in whole parts of ``cycle``, that schedule repeats after ``cycle`` blocks. One
-cycle is worked out once and joined to all blocks, so any number of blocks is placed in
-parallel. When a source runs out, the others share its weight and a new phase begins: no
-document is dropped or repeated.
+When a source runs out, the others share its weight from that point on, and the releases and
+deadlines follow the changed shares: no document is dropped or repeated. All of them come from
+whole numbers, so no rounding adds up along the stream.
+
+The stream is cut into cycles that are scheduled in parallel. Which blocks come before a cut
+follows from the releases and deadlines near it, without scheduling what lies before.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shared_tables import read_documents, stored
 
 
-def whole_shares(weights: dict, cycle: int) -> dict:
-    """Blocks of each source in a cycle: at least one each, ``cycle`` together."""
-    cycle = max(cycle, len(weights))
-    total = sum(weights.values())
-    exact = {k: Fraction(w) / Fraction(total) * cycle for k, w in weights.items()}
-    shares = {k: max(1, math.floor(x)) for k, x in exact.items()}
-    spare = cycle - sum(shares.values())
-    order = sorted(exact, key=lambda k: (shares[k] - exact[k], str(k)))
-    while spare > 0:
-        for k in order[:spare]:
-            shares[k] += 1
-        spare = cycle - sum(shares.values())
-    while spare < 0:  # sources rounded up to one block take it from those with the most to spare
-        k = max(shares, key=lambda k: (shares[k] - exact[k] if shares[k] > 1 else -1, str(k)))
-        shares[k] -= 1
-        spare += 1
-    return shares
-
-
-def one_cycle(shares: dict) -> list[tuple]:
-    """(source, j, release, deadline, slot) of every block in one cycle, by earliest deadline first."""
-    cycle = sum(shares.values())
-    coming = sorted(((j * cycle) // n, -((-(j + 1) * cycle) // n), str(k), j, k) for k, n in shares.items() for j in range(n))
-    ready, out, at = [], [], 0
-    for slot in range(cycle):
-        while at < cycle and coming[at][0] <= slot:
-            release, deadline, name, j, k = coming[at]
-            heapq.heappush(ready, (deadline, name, j, release, k))
-            at += 1
-        deadline, _, j, release, k = heapq.heappop(ready)
-        out.append((k, j, release, deadline, slot))
-    return out
-
-
-def phases(blocks: dict, weights: dict, cycle: int) -> list[tuple]:
-    """Rows (source, shares, first block, end block, j, release, deadline, slot, first place).
-
-    A phase lasts until one of its sources has delivered its last block. Every phase covers
-    whole cycles except for the blocks that its shortest source leaves open at the end.
+class Timetable:
+    """Releases, deadlines and places of the blocks of sources 0, 1, ...
+
+    While a total of R in weights is left and B blocks belong to sources that have run out,
+    v units of weight reach to place B + v * R, and a source of weight p has p * v blocks there.
+    """
+
+    def __init__(self, blocks: list[int], weights: list):
+        exact = [Fraction(w) for w in weights]
+        least = (sum(exact) or 1) / Fraction(max(sum(blocks), 1) ** 2)  # a weight of 0 comes last
+        exact = [w or least for w in exact]
+        scale = math.lcm(*(w.denominator for w in exact))
+        self.blocks, self.weights = blocks, [int(w * scale) for w in exact]
+        self.total = sum(blocks)
+        self.phases, gone, left = [], 0, sum(self.weights)  # (blocks, weight) of the source that ends it, B, R
+        for k in sorted(range(len(blocks)), key=lambda k: Fraction(blocks[k], self.weights[k])):
+            self.phases.append((blocks[k], self.weights[k], gone, left))
+            gone, left = gone + blocks[k], left - self.weights[k]
+        #: No block has longer than this from its release to its deadline.
+        self.longest = sum(self.weights) // min(self.weights, default=1) + 2
+
+    def _phase(self, k: int, j: int) -> tuple[int, int]:
+        p = self.weights[k]
+        _, _, gone, left = self.phases[bisect_left(self.phases, True, key=lambda x: j * x[1] <= x[0] * p)]
+        return gone, left
+
+    def release(self, k: int, j: int) -> int:
+        gone, left = self._phase(k, j)
+        return gone + j * left // self.weights[k]
+
+    def deadline(self, k: int, j: int) -> int:
+        gone, left = self._phase(k, j + 1)
+        return gone - (-(j + 1) * left // self.weights[k])
+
+    def shares(self, place: int) -> list[Fraction]:
+        """The exact number of blocks that each source should have before ``place``."""
+        at = bisect_left(self.phases, True, key=lambda x: (place - x[2]) * x[1] <= x[0] * x[3])
+        _, _, gone, left = self.phases[at]
+        return [min(Fraction(p * (place - gone), left), Fraction(n)) for n, p in zip(self.blocks, self.weights)]
+
+    def done(self, place: int) -> list[int]:
+        """How many blocks of each source come before ``place``.
+
+        Whole shares are due. The blocks that may come before or after ``place`` are taken by
+        earliest deadline as long as all blocks released from any point on fit between it and
+        ``place``; going back from ``place``, the last in order is left out where they do not.
+        """
+        shares = self.shares(place)
+        due = [math.floor(x) for x in shares]
+        open_ = [k for k, x in enumerate(shares) if x > due[k]]
+        if not open_:
+            return due
+        coming = [(self.release(k, due[k]), k, True) for k in open_]
+        since = min(coming)[0]
+        for k, n in enumerate(due):
+            for j in range(n - 1, -1, -1):
+                if (release := self.release(k, j)) < since:
+                    break
+                coming.append((release, k, False))
+        taken, n = [], 0
+        for release, k, is_open in sorted(coming, reverse=True):
+            n += 1
+            if is_open:
+                heapq.heappush(taken, (-self.deadline(k, due[k]), -k))
+            if n > place - release:
+                heapq.heappop(taken)
+                n -= 1
+        for _, k in heapq.nlargest(place - sum(due), taken):
+            due[-k] += 1
+        return due
+
+    def schedule(self, start: int, end: int) -> Iterator[tuple[int, int, int, int, int]]:
+        """(source, j, release, deadline, slot) of the places from ``start`` to before ``end``."""
+        coming = [(self.release(k, j), k, j) for k, j in enumerate(self.done(start)) if j < self.blocks[k]]
+        heapq.heapify(coming)
+        ready = []
+        for slot in range(start, end):
+            while coming and coming[0][0] <= slot:
+                release, k, j = heapq.heappop(coming)
+                heapq.heappush(ready, (self.deadline(k, j), k, j, release))
+            deadline, k, j, release = heapq.heappop(ready)
+            yield k, j, release, deadline, slot
+            if j + 1 < self.blocks[k]:
+                heapq.heappush(coming, (self.release(k, j + 1), k, j + 1))
+
+
+def block_places(spark: SparkSession, table: Timetable, cycle: int) -> DataFrame:
+    """(number, at, release, deadline, slot) of every block; each task schedules whole cycles.
+
+    A cycle has at least ``cycle`` blocks, and as many as the longest time from a release to
+    its deadline, which is what finding its start can take.
     """
-    done, start, rows = dict.fromkeys(blocks, 0), 0, []
-    while left := {k: blocks[k] - done[k] for k in blocks if blocks[k] > done[k]}:
-        shares = whole_shares({k: weights[k] for k in left}, cycle)
-        cycles = min(-(-left[k] // n) for k, n in shares.items())
-        for k, j, release, deadline, slot in one_cycle(shares):
-            end = min(blocks[k], done[k] + cycles * shares[k])
-            rows.append((k, shares[k], done[k], end, j, release, deadline, slot, start, sum(shares.values())))
-        for k in left:
-            done[k] = min(blocks[k], done[k] + cycles * shares[k])
-        start += cycles * sum(shares.values())
-    return rows
+    length = max(cycle, table.longest)
+    names = ["number", "at", "release", "deadline", "slot"]
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                for a in range(start, min(start + length, table.total), 100_000):
+                    rows = table.schedule(a, min(a + 100_000, start + length, table.total))
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
+
+    return spark.range(0, table.total, length).mapInArrow(plan, ", ".join(f"{x} long" for x in names))
 
 
 def mix(docs: DataFrame, weights: dict | None = None, block_chars: int = 100_000, cycle: int = 1000,
@@ -102,20 +159,14 @@ def mix(docs: DataFrame, weights: dict | None = None, block_chars: int = 100_000
             .withColumn("block", F.floor((F.col("offset") + F.col("upto") - F.col("size")) / block_chars)))
     # One row per source: the targets are set per source, so their number is small.
     sizes = {r[0]: -(-r[1] // block_chars) for r in sums.groupBy("src").agg(F.sum("total")).collect()}
+    sources = sorted(sizes, key=lambda k: (k is not None, str(k)))
     given = weights or {}
-    plan = phases(sizes, {k: given.get(k, n ** evenness) for k, n in sizes.items()}, cycle)
-    schema = (f"s {docs.schema['source'].dataType.simpleString()}, share long, first long, end long, j long, "
-              "release long, deadline long, slot long, start long, length long")
-    pattern = docs.sparkSession.createDataFrame(plan, schema).dropDuplicates(["s", "first", "j"])
-    spans = pattern.select("s", "share", "first", "end", "start", "length").distinct()
-    rows = (rows.drop("s", "p")
-            .join(F.broadcast(spans), F.col("src").eqNullSafe(F.col("s")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end")))
-            .withColumn("j", (F.col("block") - F.col("first")) % F.col("share")).drop("s"))
-    turn = F.col("start") + F.floor((F.col("block") - F.col("first")) / F.col("share")) * F.col("length")
-    step = pattern.select("s", F.col("first").alias("f"), F.col("j").alias("k"), "release", "deadline", "slot")
-    rows = rows.join(F.broadcast(step), F.col("src").eqNullSafe(F.col("s")) & (F.col("first") == F.col("f")) & (F.col("j") == F.col("k")))
-    return rows.select("row.*", "block", (turn + F.col("release")).alias("release"), (turn + F.col("deadline")).alias("deadline"),
-                       (turn + F.col("slot")).alias("slot"), F.struct((turn + F.col("slot")).alias("slot"), "draw", "tie").alias("place"))
+    table = Timetable([sizes[k] for k in sources], [given.get(k, sizes[k] ** evenness) for k in sources])
+    spark = docs.sparkSession
+    numbers = spark.createDataFrame(list(enumerate(sources)), f"number long, s {docs.schema['source'].dataType.simpleString()}")
+    places = stored(block_places(spark, table, cycle).join(F.broadcast(numbers), "number").drop("number"), "block-places")
+    rows = rows.drop("s", "p").join(places, F.col("src").eqNullSafe(F.col("s")) & (F.col("block") == F.col("at")))
+    return rows.select("row.*", "block", "release", "deadline", "slot", F.struct("slot", "draw", "tie").alias("place"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,16 +253,20 @@ def test_severity_orders_grades(spark):
     assert not found[150]["toxic"] and found[150]["severity"] == found[151]["severity"]
 
 
-def test_mixing_stays_within_a_block():
-    weights = {"a": 5, "b": 3, "c": 1.5, None: 0.5}
-    shares = mixing.whole_shares(weights, 100)
-    assert shares == {"a": 50, "b": 30, "c": 15, None: 5}
-    schedule = mixing.one_cycle(shares)
-    done = collections.Counter()
-    for source, j, release, deadline, slot in schedule:
-        assert release <= slot < deadline and done[source] == j
-        done[source] += 1
-        assert all(abs(done[k] - n * (slot + 1) / 100) < 1 for k, n in shares.items())
+@pytest.mark.parametrize("weights", [[5, 3, 1.5, 0.5], [1, 1, 1], [n ** 0.7 for n in (1, 2, 40, 41, 300, 900)], [0, 1, 7]])
+def test_mixing_stays_within_a_block(weights):
+    blocks = [1700, 900, 800, 3, 60, 1][:len(weights)]
+    table = mixing.Timetable(blocks, weights)
+    schedule, done = list(table.schedule(0, sum(blocks))), [0] * len(blocks)
+    for k, j, release, deadline, slot in schedule:
+        assert release <= slot < deadline and done[k] == j
+        done[k] += 1
+        assert all(abs(n - x) < 1 for n, x in zip(done, table.shares(slot + 1)))
+        if all(n < total for n, total in zip(done, blocks)):  # no source has run out
+            assert all(abs(n - (slot + 1) * w / sum(weights)) < 1 for n, w in zip(done, weights))
+    assert done == blocks
+    for cut in range(0, sum(blocks), 37):  # cycles scheduled on their own continue each other
+        assert list(table.schedule(cut, min(cut + 37, sum(blocks)))) == schedule[cut:cut + 37]
 
 
 def test_mixing_keeps_every_document(docs, corpus, empty):
