@@ -68,27 +68,26 @@ def _measures() -> dict[str, Column]:
             "repeated_words": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")}
 
 
-def source_limits(counted: DataFrame, width: float = 6.0, least_rows: int = 200) -> DataFrame:
+def source_limits(counted: DataFrame, width: float = 6.0) -> DataFrame:
     """Per language and source: the lowest and highest usual value of each measure.
 
-    The limits lie ``width`` interquartile ranges outside the quartiles. A source with fewer
-    than ``least_rows`` documents takes the sketches of its whole language, merged from those
-    of its sources. Without any usual document there are no limits.
+    The limits lie ``width`` interquartile ranges outside the quartiles, and further out the
+    fewer documents a source has, as few documents say little about its range: twice as far
+    for ten of them. Without any usual document there are no limits.
     """
     # Nulls instead of a filter, which Spark would move to where the counts are worked out.
     usual = {k: F.when(~base_failed(), c).alias(k) for k, c in _measures().items()}
     sketches = (counted.select("lang", "source", *usual.values()).groupBy("lang", "source")
                 .agg(F.count("symbols").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]))
     sketches = stored(sketches, "quantile-sketches")
-    merged = sketches.groupBy("lang").agg(F.sum("n").alias("total"), *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in MEASURES])
-    both = sketches.join(merged, sketches["lang"].eqNullSafe(merged["lang"])).drop(merged["lang"])
+    wider = 1 + 10 / F.greatest("n", F.lit(1))
     limits = []
     for k, least in MEASURES.items():
-        own = F.when(F.col("n") >= least_rows, F.col(k)).when(F.col("total") > 0, F.col(f"all_{k}"))
+        own = F.when(F.col("n") > 0, F.col(k))
         low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(width * (high - low), F.lit(least))
+        reach = wider * F.greatest(width * (high - low), F.lit(least))
         limits += [(low - reach).alias(f"low_{k}"), (high + reach).alias(f"high_{k}")]
-    return both.select("lang", "source", *limits)
+    return sketches.select("lang", "source", *limits)
 
 
 def judge(counted: DataFrame, limits: DataFrame) -> DataFrame:

@@ -111,6 +111,16 @@ def test_quality_limits_adapt_to_the_source(spark):
     assert 5000 not in kept and len(kept) == 601
 
 
+def test_quality_limits_of_small_sources(spark):
+    # A small source has its own usual share of symbols, 7%, in a language that has none elsewhere.
+    def row(i, source, marks):
+        return i, " ".join(f"word{i:04}x{k:02}"[:10] + str(k) + marks * (k < 90) for k in range(100)), "en", source
+    rows = [row(i, "news", "") for i in range(600)] + [row(1000 + i, "code", "#") for i in range(150)]
+    rows += [row(2000 + i, "tiny", "#") for i in range(3)] + [row(5000, "code", "#####")]
+    kept = {r[0] for r in quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {r[0] for r in rows} - {5000}
+
+
 def test_line_dedup(docs, corpus, empty):
     least = 20
     lines, texts = [], {}  # (text, line, content, words) of every line with a word, in order
