@@ -6,7 +6,7 @@ every change of language, labels the spans of the text. The language with the mo
 names the document.
 
 The model is a table of trigram and script counts per language. Spark sums it over a bounded
-sample of labelled documents, so its size depends on the number of languages only.
+sample of each language's labelled documents, so its size depends on the number of languages only.
 """
 
 from __future__ import annotations
@@ -102,13 +102,13 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 def train(labelled: DataFrame, most_rows: int = 20_000, rare_script: float = 0.001) -> LanguageModel:
     """Learn from rows of (text, lang); null languages are skipped.
 
-    At most about ``most_rows`` rows are used, an even sample by hash of the text when there
-    are more.
+    At most about ``most_rows`` rows of each language are used, an even sample by hash of the
+    text when it has more. Rare languages are learned from all their rows.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    n = labelled.count()
-    if n > most_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * most_rows / n)
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))  # one row per language
+    labelled = (labelled.join(F.broadcast(sizes), "lang")
+                .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * most_rows / F.col("n")).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -224,6 +224,17 @@ def test_language_spans(spark, empty):
     assert {r["lang_pred"] for r in language_id.identify(spark.createDataFrame(odd, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_all_their_rows(spark):
+    rng = random.Random(7)
+    letters = {"xa": "aeioklm", "xb": "uyzbrgt", "xc": "cdfhjnp", "xd": "qsvwxyz"}  # invented languages
+    rows = [(prose(rng, 20, letters[lang]), lang) for lang in ["xa"] * 4000 + ["xb", "xc", "xd"] * 10]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), most_rows=100)
+    assert model.langs == sorted(letters)
+    texts = [(lang, prose(rng, 40, own)) for lang, own in letters.items()]
+    found = language_id.identify(spark.createDataFrame(texts, "doc_id string, text string"), model).collect()
+    assert all(r["lang_pred"] == r["doc_id"] for r in found)
+
+
 def test_viterbi_matches_all_paths():
     import itertools
     rng = np.random.default_rng(3)
