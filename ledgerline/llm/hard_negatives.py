@@ -34,7 +34,7 @@ def whole_vectors(vectors: pa.Array, width: int, scale: float) -> np.ndarray:
     lengths = np.diff(np.asarray(vectors.offsets))
     values = np.floor(scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
     if (lengths == width).all():
-        return values.reshape(-1, width)
+        return values.reshape(len(lengths), width)
     out = np.zeros((len(lengths), width))
     row = np.repeat(np.arange(len(lengths)), lengths)
     out[row, np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = values
@@ -42,7 +42,12 @@ def whole_vectors(vectors: pa.Array, width: int, scale: float) -> np.ndarray:
 
 
 def codebook(sample: np.ndarray, words: int, rounds: int = 8) -> np.ndarray:
-    """Up to ``words`` centres of the rows of ``sample``, by k-means from a fixed start."""
+    """Up to ``words`` centres of the rows of ``sample``, by k-means from a fixed start.
+
+    Without rows, the only centre is zero.
+    """
+    if not len(sample):
+        return np.zeros((1, sample.shape[1]))
     centres = np.unique(sample, axis=0)
     centres = np.random.default_rng(7).permutation(centres)[:words]
     for _ in range(rounds):
@@ -205,7 +210,7 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     rows = stored(vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~bad)
                   .select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").alias("vector"),
                           is_anchor.alias("anchor")), "vectors")
-    n, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    n, width = rows.agg(F.count(F.lit(1)), F.greatest(F.max(F.size("vector")), F.lit(2))).first()
     shard_rows = min(MOST_SHARD_ROWS, math.ceil(32 * math.sqrt(n + 1)))
     shards = max(1, math.ceil(n / shard_rows))
     some = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(math.ceil(n / sample_rows) or 1)) == 0).select("vector")

@@ -45,6 +45,7 @@ def test_equals_scoring_every_pair(spark, rows, monkeypatch):
         found = hard_negatives.mine(table, F.col("vec_id") % 5 == 0).collect()
         assert len(found) == len(expected) and {tuple(r) for r in found} == expected
     assert hard_negatives.mine(table.limit(0), F.lit(True)).count() == 0
+    assert hard_negatives.mine(table.where("vec_id = 2000"), F.lit(True)).count() == 0  # one empty vector
 
 
 def test_search_stops_early(rows):
