@@ -42,7 +42,7 @@ class PieceTokens:
 
     _PART = re.compile(" *[^ ]+| +")
 
-    def __init__(self, model_file: str, most_parts: int = 500_000, longest_part: int = 64):
+    def __init__(self, model_file: str, most_parts: int = 300_000, longest_part: int = 64):
         model = sentencepiece_model_pb2.ModelProto()
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
@@ -60,7 +60,8 @@ class PieceTokens:
         whole = [text for text in self._score if len(self._merged(text)) == 1]
         self._automaton = ahocorasick.Automaton()
         for text in whole:
-            self._automaton.add_word(text, text)
+            if len(text) > 1:
+                self._automaton.add_word(text, (text, 1 - len(text)))
         self._automaton.make_automaton()
         reachable = set(whole)
         self._shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in reachable), None) for t in whole}
@@ -93,26 +94,27 @@ class PieceTokens:
         fits = self._fits.get((left, right))
         if fits is None:
             fits = self._merged(left + right) == [left, right]
-            if len(self._fits) < self._most:
+            if len(self._fits) < 2 * self._most:
                 self._fits[left, right] = fits
         return fits
 
     def _split(self, text: str) -> list[str]:
         """The pieces of a text; characters without one stand alone."""
         longest: list[str | None] = list(text)
-        for end, piece in self._automaton.iter(text):
-            longest[end + 1 - len(piece)] = piece  # ends only grow, so the longest stays
+        for last_place, (piece, back) in self._automaton.iter(text):
+            longest[last_place + back] = piece  # ends only grow, so the longest stays
         longest.append(None)
-        left = bytearray(len(text) // 8 + 1)  # one bit a place: set where no piece could follow
+        left: bytearray | None = None  # one bit a place: set where no piece could follow
         fits, shorter = self._fits.get, self._shorter.get
         found: list[str] = []
         at, piece, last = 0, longest[0], ""
         while piece:
             end = at + len(piece)
-            if left[end >> 3] >> (end & 7) & 1 or last and not (
+            if left and left[end >> 3] >> (end & 7) & 1 or last and not (
                     known if (known := fits((last, piece))) is not None else self._neighbours(last, piece)):
                 piece = shorter(piece)
                 if piece is None:  # nothing fits after the last piece: shorten that one
+                    left = left or bytearray(len(text) // 8 + 1)
                     left[at >> 3] |= 1 << (at & 7)
                     piece = found.pop()
                     at -= len(piece)
@@ -164,41 +166,44 @@ def _tokens(model_file: str) -> PieceTokens:
     return _LOADED[model_file]
 
 
-def _with_column(rows: DataFrame, name: str, kind: str, drop: str, values) -> DataFrame:
-    """Replace the column ``drop`` by a new last one, worked out for whole Arrow batches."""
-    others = [c for c in rows.columns if c not in (drop, name)]
+def _replaced(rows: DataFrame, column: str, new: str, values) -> DataFrame:
+    """Replace a column by others, worked out from its values a thousand rows at a time."""
+    names = [field.split()[0] for field in new.split(", ")]
+    others = [c for c in rows.columns if c not in (column, *names)]
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], values(batch[drop])], [*others, name])
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                yield pa.RecordBatch.from_arrays([*[part[c] for c in others], *values(part[column])], [*others, *names])
 
     fields = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in others)
-    return rows.mapInArrow(added, f"{fields}`{name}` {kind}")
+    return rows.mapInArrow(replace, fields + new)
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame:
     """Replace ``text`` by ``ids``, its piece ids and the end id.
 
-    A null or empty text has the end id only. All other columns stay (one named ids is
-    replaced), repeated rows are encoded each, and an empty table gives an empty result.
+    With ``decoded``, the text that the ids stand for comes back as well. A null or empty text
+    has the end id only. All other columns stay (those named ids or decoded are replaced),
+    repeated rows are encoded each, and an empty table gives an empty result.
     """
-    def ids(texts: pa.Array) -> pa.Array:
-        encoded = [_tokens(model_file).encode(t.as_py() or "") for t in texts]
+    def values(texts: pa.Array) -> list[pa.Array]:
+        tokens = _tokens(model_file)
+        encoded = [tokens.encode(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        if not decoded:
+            return [ids]
+        return [ids, pa.array([tokens.decode(np.frombuffer(x, "<i4").tolist()) for x in encoded], pa.string())]
 
-    return _with_column(docs, "ids", "array<int>", "text", ids)
+    return _replaced(docs, "text", "ids array<int>" + ", decoded string" * decoded, values)
 
 
-def decode(rows: DataFrame, model_file: str, keep_ids: bool = False) -> DataFrame:
+def decode(rows: DataFrame, model_file: str) -> DataFrame:
     """Replace ``ids`` by ``text``, what they stand for. Null ids give an empty text."""
-    if keep_ids:
-        rows = rows.withColumn("ids to decode", F.col("ids"))
-
-    def texts(ids: pa.Array) -> pa.Array:
-        return pa.array([_tokens(model_file).decode(x.as_py() or []) for x in ids], pa.string())
-
-    return _with_column(rows, "text", "string", "ids to decode" if keep_ids else "ids", texts)
+    return _replaced(rows, "ids", "text string",
+                     lambda ids: [pa.array([_tokens(model_file).decode(x.as_py() or []) for x in ids], pa.string())])
 
 
 def piece_file() -> str:
@@ -208,8 +213,8 @@ def piece_file() -> str:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's piece ids, and the digest of the text they decode to."""
-    ids = encode(read_documents(spark, data_dir).select("doc_id", "text"), piece_file())
-    return decode(ids, piece_file(), keep_ids=True).select(
+    ids = encode(read_documents(spark, data_dir).select("doc_id", "text"), piece_file(), decoded=True)
+    return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
