@@ -17,6 +17,7 @@ from ledgerline.llm.quality_rules import keep_good_documents
 from ledgerline.llm.shared_tables import read_documents, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LEAST_WORDS = 50
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,8 +26,13 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete runs of lines that an earlier document has; every document stays."""
-    return (drop_repeated_lines(docs.select(COLUMNS))
+    """Delete runs of lines that an earlier document has.
+
+    Documents of which fewer than ``LEAST_WORDS`` words are left go as a whole: they were
+    copies, and their remains teach nothing. Documents without such runs stay as they are.
+    """
+    enough = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_WORDS
+    return (drop_repeated_lines(docs.select(COLUMNS)).where((F.col("n_removed") == 0) | enough)
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 

@@ -139,16 +139,23 @@ def train(labelled: DataFrame, most_rows: int = 20_000, rare_script: float = 0.0
 
 
 def _constant(scores: np.ndarray, first: np.ndarray, best: np.ndarray, penalty: float) -> np.ndarray:
-    """Texts whose best path stays in ``best``: no run of words gains over ``penalty`` elsewhere."""
+    """Texts whose best path surely stays in ``best``.
+
+    Leaving that language for a run of words costs the penalty at least once, and gains no
+    more than the best other language of each word together.
+    """
     counts = np.diff(first)
     text = np.repeat(np.arange(len(counts)), counts)
     same = np.ones(len(counts), bool)
-    for k in range(scores.shape[1]):
-        gain = np.cumsum((scores[:, k] - scores[np.arange(len(text)), best[text]]).astype(np.float64))
+    if scores.shape[1] > 1:
+        words, own = np.arange(len(text)), best[text]
+        others = scores.copy()
+        others[words, own] = -np.inf
+        gain = np.cumsum((others.max(axis=1) - scores[words, own]).astype(np.float64))
         before = np.concatenate([[0.0], gain[:-1]])
         fall = text * (2 * np.abs(gain).max(initial=0) + 1)  # restarts the running minimum at each text
         run = (gain - fall) - np.minimum.accumulate(before - fall)
-        np.logical_and.at(same, text[run > penalty], False)
+        same[text[run >= penalty - 1e-3]] = False  # close calls are left to the full search
     return same
 
 
@@ -157,12 +164,13 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     counts = np.diff(first)
     order = np.argsort(-counts, kind="stable")
     begins, lengths = first[:-1][order], counts[order]
-    came = np.zeros(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    kind = np.min_scalar_type(scores.shape[1])  # as small as the number of languages allows
+    came = np.zeros(scores.shape, kind)
+    own = np.arange(scores.shape[1], dtype=kind)
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # texts with more than t words
     total = scores[begins[:active[0]]].astype(np.float64) if steps else np.zeros((0, len(own)))
-    last = np.zeros(len(lengths), np.int8)
+    last = np.zeros(len(lengths), kind)
     for t in range(1, steps):
         n = active[t]
         last[n:len(total)] = total[n:].argmax(1)
@@ -174,7 +182,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
         came[at] = np.where(stay, own, top[:, None])
         total = np.where(stay, total, switch[:, None]) + scores[at]
     last[:len(total)] = total.argmax(1) if len(total) else 0
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), kind)
     for t in range(steps - 1, -1, -1):
         n = active[t]
         at = begins[:n] + t
@@ -188,8 +196,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
 
     ``score`` is the share of letters in the predicted language. Texts that are null or have
     no letter, and all texts when nothing was learned, get ``und``, 0 and no spans. Spans
-    are in code points, end exclusive. Other columns are ignored; ties go to the language
-    that comes first alphabetically.
+    are in code points, end exclusive. Other columns are ignored, repeated rows are labelled
+    each, and an empty table gives an empty result. Ties go to the language that comes first
+    alphabetically.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: buckets x languages
 
@@ -203,7 +212,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
             def settle(row, path, starts, ends):
                 letters = np.bincount(path, ends - starts, len(m.langs))
                 labels[row], shares[row] = m.langs[letters.argmax()], letters.max() / letters.sum()
-                cut = np.flatnonzero(np.diff(path)) + 1
+                cut = np.flatnonzero(path[1:] != path[:-1]) + 1
                 spans[row] = [{"start": int(starts[a]), "end": int(ends[b - 1]), "lang": m.langs[path[a]]}
                               for a, b in zip([0, *cut], [*cut, len(path)])]
 

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,18 @@ class TokenIds:
 
     No token crosses a single space between two other characters, so texts are cut there and
     each distinct piece is encoded once. Texts with longer runs of white space, or with the
-    vocabulary's own ``<|endoftext|>``, are encoded whole.
+    vocabulary's own ``<|endoftext|>``, are encoded whole. ``tiktoken`` can't take white space
+    of a million characters; texts with very long runs go to ``tokenizers``, which gives the
+    same ids from the file of the same name that ends in ``.json``.
     """
 
     _OTHER_SPACING = re.compile(r" \s| \Z")
 
+    _LONG_RUN = re.compile(r"\s{1000}")
+
     def __init__(self, rank_file: str, most_words: int = 200_000):
+        self._whole_file = rank_file.removesuffix(".tiktoken") + ".json"
+        self._whole: tokenizers.Tokenizer | None = None
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
@@ -57,6 +64,9 @@ class TokenIds:
         self._most = most_words
 
     def _encode(self, text: str) -> bytes:
+        if self._LONG_RUN.search(text):
+            self._whole = self._whole or tokenizers.Tokenizer.from_file(self._whole_file)
+            return np.asarray(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.asarray(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def _missing(self, word: str) -> bytes:
@@ -66,9 +76,9 @@ class TokenIds:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if END_OF_TEXT in text:
+        if END_OF_TEXT in text and not self._LONG_RUN.search(text):
             return np.asarray(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        if self._OTHER_SPACING.search(text):
+        if END_OF_TEXT in text or self._OTHER_SPACING.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
         known = self._known.get

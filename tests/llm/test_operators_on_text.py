@@ -245,6 +245,27 @@ def test_viterbi_matches_all_paths():
         assert b == a or np.isclose(value(path[a:b]), max(map(value, itertools.product(range(3), repeat=b - a))))
 
 
+def test_search_is_only_left_out_where_it_changes_nothing():
+    rng = np.random.default_rng(5)
+    for languages in (1, 3, 300):
+        counts = rng.integers(0, 30, 400)
+        first = np.concatenate([[0], np.cumsum(counts)])
+        usual = np.repeat(rng.integers(0, languages, len(counts)), counts)
+        scores = rng.normal(0, 1, (first[-1], languages)).astype(np.float32)
+        scores[np.arange(len(scores)), usual] += 3
+        best = np.array([scores[a:b].sum(0).argmax() for a, b in zip(first, first[1:])])
+        path = language_id.viterbi(scores, first, 4.0)
+        assert path.max() == usual.max()
+        same = language_id._constant(scores, first, best, 4.0)
+        assert same.any()
+        for i in np.flatnonzero(same):
+            assert (path[first[i]:first[i + 1]] == best[i]).all()
+    # Two other languages gain more together than either does alone.
+    scores = np.array([[3, 0, 0]] * 5 + [[0, 3, 0], [0, 0, 3]] * 2 + [[3, 0, 0]] * 5, np.float32)
+    scores[5:9] = [[0, 5, 4], [0, 5, 4], [0, 0, 8], [0, 0, 8]]
+    assert not language_id._constant(scores, np.array([0, 14]), np.array([0]), 12.0)[0]
+
+
 def test_secret_spans(spark):
     rng = random.Random(4)
     alphabet = secret_scan.ALPHABET[:62]
@@ -328,8 +349,9 @@ def test_token_ids_equal_the_tokenizers_own():
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = packing.TokenIds(packing.rank_file())
     for text in ["", " ", "it's  we'LL\n\n go ", "a\u00a0b \u3000c", "\x00 \U0001F600", "<|endoftext|>", "x\n <|endoftext|>  y",
-                 "<|endoftext|><|endoftext|>a b<|endoftext|> ", "<|endoftext |>"]:
-        assert np.frombuffer(ids(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text
+                 "<|endoftext|><|endoftext|>a b<|endoftext|> ", "<|endoftext |>",
+                 " " * 1_000_000 + "a", "a" + "\n" * 1_000_000, "x <|endoftext|>" + "\t " * 3000 + " y"]:
+        assert np.frombuffer(ids(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text[:60]
 
 
 def test_best_fit_respects_every_limit():
