@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.fingerprint import table_fingerprint
 from ..plans import customers as cust
-from ..plans.prepare import prepare_facts as prepare_rows
-from ..plans.prepare import prepared_before_imputation, keep_rule, rejection_reason, conform_lines
+from ..plans.prepare import conform_lines, finish, keep_rule, prepared_before_imputation, rejection_reason
 from ..plans.warehouse import loaded_warehouse, warehouse_for
 from ..operators.quantiles import group_medians
 from ..operators.ranking import first_rows, line_position
-from ..session import work_root
+from ..session import stored, work_root
 from ..sources.tables import batch_order, read_table, with_load_order
 
 
@@ -22,8 +21,16 @@ def _t(spark, d, name):
 
 
 def prepare_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse rule set over every landed line: one prepared fact per transaction id."""
-    return prepare_rows(_t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches"))
+    """Warehouse rule set over every landed line: one prepared fact per transaction id.
+
+    The deduplicated rows are stored, since the median prices and the result both read them.
+    """
+    return finish(stored(_before_imputation(spark, data_dir), "prepared"))
+
+
+def _before_imputation(spark: SparkSession, data_dir: str, per_batch: bool = False) -> DataFrame:
+    """Prepared rows without imputed prices, for jobs that need no price."""
+    return prepared_before_imputation(_t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches"), per_batch)
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.latest_location(prepare_facts(spark, data_dir))
+    return cust.latest_location(_before_imputation(spark, data_dir))
 
 
 def facts_as_of_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,13 +240,14 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: lines, rejected, replayed, late and future-dated prepared rows."""
     raw, lb = _t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches")
-    prepared = prepare_rows(raw, lb, per_batch=True, keep_lineage=True)
+    prepared = _before_imputation(spark, data_dir, per_batch=True)
     order = batch_order(lb)
     prev_w = Window.partitionBy("source_system").orderBy("load_seq")
     control = order.select("batch_id", "source_system", "load_ts", "load_seq",
                            F.lag("load_ts").over(prev_w).alias("_prev_ts"))
-    first_seq = prepared.groupBy("transaction_id").agg(F.min("load_seq").alias("_first_seq"))
-    p = (prepared.join(first_seq, "transaction_id")
+    # At most one row per batch is left of an id, so this window holds few rows for any id.
+    first_seq = F.min("load_seq").over(Window.partitionBy("transaction_id"))
+    p = (prepared.select("batch_id", "load_seq", "transaction_date", first_seq.alias("_first_seq"))
          .join(F.broadcast(control.select("batch_id", F.col("load_ts").alias("_ts"), "_prev_ts")), "batch_id"))
     per = p.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("_prepared"),
@@ -258,21 +266,21 @@ def batch_arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of usable (positive) unit prices per canonical product."""
-    pre = prepared_before_imputation(_t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches"))
+    pre = _before_imputation(spark, data_dir)
     return (group_medians(pre, "price", ["product_name"], "price")
             .select("product_name", F.col("n_price").alias("n_prices"), F.col("price").alias("median_price")))
 
 
 def approx_product_median_price(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median price per product from a bounded-memory quantile sketch."""
-    pre = prepared_before_imputation(_t(spark, data_dir, "raw_transactions"), _t(spark, data_dir, "load_batches"))
+    pre = _before_imputation(spark, data_dir)
     return (pre.where(F.col("price").isNotNull()).groupBy("product_name")
             .agg(F.count(F.lit(1)).cast("long").alias("n_prices"),
                  F.percentile_approx("price", 0.5, accuracy).cast(schemas.PRICE).alias("median_price")))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = prepare_facts(spark, data_dir)
+    f = _before_imputation(spark, data_dir)
     return f.agg(F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date")) \
         .select("first_date", "last_date", F.date_add(F.to_date("last_date"), 1).alias("reference_date"))
 
