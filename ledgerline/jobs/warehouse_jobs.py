@@ -9,7 +9,10 @@ from .. import schemas
 from ..operators.fingerprint import table_fingerprint
 from ..plans import customers as cust
 from ..plans.prepare import conform_lines, finish, keep_rule, prepared_before_imputation, rejection_reason
+from ..plans.star_schema import open_star_schema, star_schema_report
+from ..plans.star_schema import publish_star_schema as publish_star
 from ..plans.warehouse import loaded_warehouse, warehouse_for
+from ..plans.withdrawal import changed_facts, without_batch
 from ..operators.quantiles import group_medians
 from ..operators.ranking import first_rows, line_position
 from ..session import stored, work_root
@@ -105,6 +108,23 @@ def mart_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("mart", "fact_sales").select(*SALES_COLUMNS)
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six tables of the star schema and check them as a reader opens them."""
+    return star_schema_report(open_star_schema(spark, publish_star(loaded_warehouse(spark, data_dir))))
+
+
+def withdraw_load_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Take a batch (by default the second one loaded) out of a copy of the warehouse; the facts this changes."""
+    before = loaded_warehouse(spark, data_dir)
+    if batch_id is None:
+        second = before.commits().where("seq = 2").first()
+        if second is None:
+            return changed_facts(before.table("core", "fact_transactions"), before.table("core", "fact_transactions"))
+        batch_id = int(second["batch_id"])
+    after = without_batch(spark, data_dir, batch_id)
+    return changed_facts(before.table("core", "fact_transactions"), after.table("core", "fact_transactions"))
+
+
 def mart_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_warehouse(spark, data_dir).table("mart", "dim_date")
 

@@ -13,6 +13,7 @@ Storage layout under one root folder (Parquet everywhere, no in-place updates):
 * ``_commits/seq=S``: the load report of the S-th batch, written last. A batch is loaded
   exactly when its commit record exists, so a run stopped anywhere resumes after the last
   commit, and loading a committed batch again is a no-op.
+* ``_withdrawn/batch_id=B``: batches that loads of this warehouse skip.
 
 Every write goes to a folder owned by one batch and uses overwrite mode, so a retried
 batch replaces its own partial output instead of duplicating it. A warehouse has one loader
@@ -32,7 +33,7 @@ from .. import schemas
 from ..functions import calendar as C
 from ..operators.ranking import first_rows, global_row_number
 from ..operators.scd2 import changed_keys, close_versions
-from ..session import checkpointed, file_listing, full_path, input_key, path_exists, work_root
+from ..session import checkpointed, file_listing, full_path, input_key, path_exists, subfolders, work_root
 from ..sources.tables import load_plan, read_table
 from .customers import latest_location, prepare_rfm_snapshot
 from .prepare import finish, prepared_before_imputation
@@ -126,6 +127,22 @@ class Warehouse:
             self._seq = max(seqs)
         return self._seq
 
+    def withdrawn(self) -> list[int]:
+        """The batches that every load of this warehouse skips."""
+        return [int(name[9:]) for name in subfolders(self.spark, f"{self.root}/_withdrawn") if name.startswith("batch_id=")]
+
+    def withdraw(self, batch_id: int) -> None:
+        """Record a batch that isn't loaded here as withdrawn."""
+        if batch_id in self.committed_batches():
+            raise IntegrityError(f"batch {batch_id} is loaded; see plans.withdrawal for taking it out")
+        self._write(self.spark.createDataFrame([(batch_id,)], "withdrawn_batch long").coalesce(1),
+                    f"{self.root}/_withdrawn/batch_id={batch_id}")
+
+    def _manifest(self, data_dir: str) -> DataFrame:
+        """The landed batches without the withdrawn ones."""
+        batches, withdrawn = read_table(self.spark, data_dir, "load_batches"), self.withdrawn()
+        return batches.where(~F.col("batch_id").isin(withdrawn)) if withdrawn else batches
+
     def committed_batches(self) -> set[int]:
         return {int(r["batch_id"]) for r in self.commits().select("batch_id").collect()}
 
@@ -437,14 +454,14 @@ class Warehouse:
         before any incremental load continues from it; the commit records come last.
         """
         from .backfill import backfill_tables
-        spark, plan, until = self.spark, load_plan(self.spark, data_dir), _landed_until(self.spark, data_dir)
+        spark, lb, until = self.spark, self._manifest(data_dir), _landed_until(self.spark, data_dir)
+        plan = load_plan(lb)
         n = len(plan)
         if n == 0:
             return self.commits()
         spark.createDataFrame([(n,)], "target long").write.mode("overwrite").parquet(f"{self.root}/_backfill")
         batches = [int(b["batch_id"]) for b in plan]
         self.stage(data_dir, batches)
-        lb = read_table(spark, data_dir, "load_batches")
         before = prepared_before_imputation(self.staged("raw_transactions", batches), lb, per_batch=True).persist()
         try:
             prepared = finish(before, per_batch=True, keep_lineage=True)
@@ -508,7 +525,7 @@ class Warehouse:
         until = _landed_until(self.spark, data_dir)
         self._check_landed(data_dir)
         done = self.committed_batches()
-        pending = [rec for rec in load_plan(self.spark, data_dir) if rec["batch_id"] not in done]
+        pending = [rec for rec in load_plan(self._manifest(data_dir)) if rec["batch_id"] not in done]
         if not pending:
             return self.commits()
         ids = [int(rec["batch_id"]) for rec in pending]

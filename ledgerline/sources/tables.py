@@ -31,12 +31,11 @@ def with_load_order(lines: DataFrame, load_batches: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(order), "batch_id", "inner")
 
 
-def load_plan(spark: SparkSession, data_dir: str) -> list[dict]:
-    """Batches in load order as plain records, for the batch-at-a-time loaders.
+def load_plan(load_batches: DataFrame) -> list[dict]:
+    """The manifest's batches in load order as plain records, for the batch-at-a-time loaders.
 
     This reads the manifest (one row per landed file pair) to the driver, which is what a
     loader loops over; no data rows pass through the driver.
     """
-    lb = batch_order(spark.read.parquet(f"{data_dir.rstrip('/')}/load_batches.parquet"))
-    rows = lb.orderBy("load_seq").collect()
+    rows = batch_order(load_batches).orderBy("load_seq").collect()
     return [r.asDict() for r in rows]
