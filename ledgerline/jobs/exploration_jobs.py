@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import notebook as nb
-from ..plans.loadprep import split_batches
+from ..plans.loadprep import delta_scenario, split_batches
 from ..session import completed_write, input_key, work_root
 from ..sources import files
 from ..sources.tables import read_table
@@ -142,3 +142,20 @@ def loadprep_split_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("initial", "delta"):
             files.write_csv(lines.where(F.col("load_file") == kind).drop("load_file"), f"{out}/{kind}_load_csv")
     return spark.read.parquet(table)
+
+
+def delta_scenario_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delta load file for testing incremental loads, also written as a headed CSV folder."""
+    rows = delta_scenario(loadprep_split_batches(spark, data_dir), read_table(spark, data_dir, "branches"))
+    out = f"{work_root(spark)}/loadprep/{input_key(spark, data_dir, 'raw_transactions', 'branches')}/scenario"
+    if not completed_write(spark, out):
+        rows.write.mode("overwrite").parquet(out)
+    rows = spark.read.parquet(out)
+    if not completed_write(spark, f"{out}_csv"):
+        files.write_csv(rows.drop("origin"), f"{out}_csv")
+    return rows.drop("branch", "city")
+
+
+def chart_data_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chart data of the exploration report in one long table."""
+    return nb.chart_data(cleaned(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans import affinity
 from ..plans import measures as M
 from ..plans.warehouse import loaded_warehouse
 from ..sources.tables import read_table
@@ -97,3 +98,8 @@ def rfm_snapshot_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from .warehouse_jobs import rfm_from_core_facts
     dim = _mart(spark, data_dir)[1].where("is_current")
     return M.segment_agreement(dim, rfm_from_core_facts(spark, data_dir))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products the same customers buy, with support and lift of each pair."""
+    return affinity.product_affinity(_mart(spark, data_dir)[0])

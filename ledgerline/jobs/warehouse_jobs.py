@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.fingerprint import table_fingerprint
 from ..plans import customers as cust
+from ..plans.branches import branch_spellings
 from ..plans.prepare import conform_lines, finish, keep_rule, prepared_before_imputation, rejection_reason
 from ..plans.star_schema import open_star_schema, star_schema_report
 from ..plans.star_schema import publish_star_schema as publish_star
@@ -137,6 +138,12 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.round(F.col("quantity") * F.col("price"), 2).cast(schemas.AMOUNT).alias("amount")))
 
 
+def branch_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches under several spellings, with the main one each should take."""
+    wh = loaded_warehouse(spark, data_dir)
+    return branch_spellings(wh.table("core", "dim_branch"), wh.table("core", "fact_transactions"))
+
+
 def customer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.latest_location(_before_imputation(spark, data_dir))
 

@@ -27,6 +27,7 @@ from ..functions import calendar as C
 from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
+from ..operators.columns import map_labels, scale_units
 from ..operators.quantiles import box_stats, group_medians, tertile_edges, approx_tertile_edges, tier_by_edges
 from ..operators.ranking import (first_rows, global_row_number, line_position,
                                  row_numbers_within, stable_hash_unit)
@@ -302,3 +303,31 @@ def with_months(clean: DataFrame) -> DataFrame:
     """The cleaned table with its month and cohort month as ``yyyy-MM`` text (for export)."""
     firsts = clean.groupBy("customer_id").agg(C.month_label(F.min("transaction_date")).alias("cohort_month"))
     return clean.withColumn("month", C.month_label("transaction_date")).join(firsts, "customer_id", "left")
+
+
+#: Charts of the exploration report: chart, x column, value column, series label, axis label, divisor.
+CHARTS = [
+    ("trend", "date", "revenue", "Daily Revenue (Raw)", "Total Amount (k$)", 1_000),
+    ("trend", "date", "rolling_7", "7-Day Average (Smooth Trend)", "Total Amount (k$)", 1_000),
+    ("products", "product_name", "total_amount", "Total Revenue (Millions $)", "Revenue (Millions $)", 1_000_000),
+    ("products", "product_name", "quantity", "Total Quantity (Thousands Units)", "Units Sold (Thousands)", 1_000),
+    ("monthly", "month", "atv", "Monthly Average Transaction Value (ATV)", "ATV (k$)", 1_000),
+    ("monthly", "month", "arpu", "Monthly Average Revenue Per User (ARPU)", "ARPU (k$)", 1_000),
+]
+
+
+def chart_data(clean: DataFrame) -> DataFrame:
+    """The data of all charts in one long table, with display labels and scaled units."""
+    products = (product_totals_long(clean).groupBy("product_name")
+                .pivot("metric", ["total_amount", "quantity"]).agg(F.first("value")))
+    tables = {"trend": daily_revenue_rolling(clean), "products": products, "monthly": monthly_kpis(clean)}
+    out = None
+    for chart, table in tables.items():
+        own = [c for c in CHARTS if c[0] == chart]
+        values = F.array(*[F.struct(F.lit(column).alias("column"), scale_units(column, divisor).alias("value"))
+                           for _, _, column, _, _, divisor in own])
+        rows = table.select(F.col(own[0][1]).cast("string").alias("x"), F.explode(values).alias("v"))
+        rows = rows.select(F.lit(chart).alias("chart"), map_labels("v.column", {c[2]: c[3] for c in own}).alias("series"), "x",
+                           map_labels("v.column", {c[2]: c[4] for c in own}).alias("axis"), F.col("v.value").alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
