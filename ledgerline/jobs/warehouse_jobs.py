@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.fingerprint import table_fingerprint
 from ..plans import customers as cust
+from ..plans import propensity
 from ..plans.branches import branch_spellings
 from ..plans.prepare import conform_lines, finish, keep_rule, prepared_before_imputation, rejection_reason
 from ..plans.star_schema import open_star_schema, star_schema_report
@@ -337,3 +338,13 @@ def rfm_from_core_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = tertile_edges(scored, "monetary")
     return scored.withColumn("value_tier", tier_by_edges("monetary", edges.select("edge1").scalar(),
                                                          edges.select("edge2").scalar()))
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to buy within 90 days of the latest load, with a backtest."""
+    wh = loaded_warehouse(spark, data_dir)
+    sales = wh.table("core", "fact_transactions").where(F.col("transaction_status") == "Completed")
+    latest = wh.commits().agg(F.max("load_ts")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "customer_id string, score double, backtest_score double, bought boolean")
+    return propensity.repurchase_propensity(sales, latest)
