@@ -17,7 +17,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 WAREHOUSE_QUERIES = ["core_fact_transactions", "core_dim_customer_scd2", "mart_fact_sales", "core_dim_branch",
-                     "validation_kpis", "kpi_overview", "segment_summary", "orphan_sales", "mart_dim_date",
+                     "kpi_overview", "segment_summary", "orphan_sales", "mart_dim_date",
                      "revenue_by_product", "monthly_branch_revenue", "payment_method_mix",
                      "monthly_product_revenue", "qoq_revenue_growth", "geo_category_sales",
                      "management_drilldown", "at_risk_customers_current", "mart_cohort_retention",
