@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from ..plans.branches import branch_spellings
 from ..plans.prepare import conform_lines, finish, keep_rule, prepared_before_imputation, rejection_reason
 from ..plans.star_schema import open_star_schema, star_schema_report
 from ..plans.star_schema import publish_star_schema as publish_star
-from ..plans.warehouse import loaded_warehouse, warehouse_for
+from ..plans.warehouse import Warehouse, loaded_warehouse, warehouse_for
 from ..plans.withdrawal import changed_facts, without_batch
 from ..operators.quantiles import group_medians
 from ..operators.ranking import first_rows, line_position
@@ -50,9 +53,29 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                "versions_opened")
 
 
+def parallel_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two loaders load every batch into one empty warehouse at the same time.
+
+    Reports per batch, from the tables they wrote, how often and in which order it was
+    committed, and the facts and customer versions it brought.
+    """
+    wh = warehouse_for(spark, data_dir, fresh=f"two-loaders-{uuid.uuid4()}")
+    with ThreadPoolExecutor(2) as loaders:
+        for end in [loaders.submit(Warehouse(spark, wh.root).load, data_dir) for _ in range(2)]:
+            end.result()
+
+    def per_batch(layer: str, table: str, batch: str, name: str) -> DataFrame:
+        return wh.table(layer, table).groupBy(F.col(batch).alias("batch_id")).agg(F.count(F.lit(1)).alias(name))
+    commits = wh.commits().groupBy("batch_id").agg(F.min("seq").alias("load_position"), F.count(F.lit(1)).alias("commits"))
+    return (_t(spark, data_dir, "load_batches").select(F.col("batch_id").cast("long"))
+            .join(commits, "batch_id", "left")
+            .join(per_batch("core", "fact_transactions", "first_batch_id", "facts"), "batch_id", "left")
+            .join(per_batch("core", "dim_customer", "opened_batch_id", "versions"), "batch_id", "left")
+            .fillna(0, ["commits", "facts", "versions"]))
+
+
 def reset_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the stage, core and mart namespaces with empty typed tables (a new generation)."""
-    import uuid
     wh = warehouse_for(spark, data_dir, fresh=f"reset-{uuid.uuid4()}")
     return wh.create_layers()
 

@@ -15,14 +15,18 @@ Storage layout under one root folder (Parquet everywhere, no in-place updates):
   commit, and loading a committed batch again is a no-op.
 * ``_withdrawn/batch_id=B``: batches that loads of this warehouse skip.
 
-Every write goes to a folder owned by one batch and uses overwrite mode, so a retried
-batch replaces its own partial output instead of duplicating it. A warehouse has one loader
-at a time.
+Several loaders may work on one warehouse at a time, and any of them may stop anywhere. Each
+writes a batch to a folder of its own, ``_loaders/L``. When all of it is written and checked,
+``_decided/seq=S`` names the loader whose S-th batch counts: the first to create that file. Then
+any loader moves the named folders into place, the commit record last, and whoever comes later
+finishes what a stopped one has left. The file system must rename folders in one step, as HDFS
+and local disks do. Only the set-based ``backfill`` of an empty warehouse needs it for itself.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +37,8 @@ from .. import schemas
 from ..functions import calendar as C
 from ..operators.ranking import first_rows, global_row_number
 from ..operators.scd2 import changed_keys, close_versions
-from ..session import checkpointed, file_listing, full_path, input_key, path_exists, subfolders, work_root
+from ..session import (checkpointed, file_listing, full_path, input_key, move_folder, path_exists, read_text, remove_folder,
+                       subfolders, work_root, write_once)
 from ..sources.tables import load_plan, read_table
 from .customers import latest_location, prepare_rfm_snapshot
 from .prepare import finish, prepared_before_imputation
@@ -99,11 +104,17 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._seq: int | None = None
         self._tables: dict[tuple, DataFrame] = {}
+        self._writing: tuple[int, str] | None = None  # the load being written and its loader's folder
 
     # ----------------------------------------------------------------- storage helpers
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def part(self, layer: str, table: str, seq: int) -> str:
+        """The folder that load ``seq`` writes of a table; in the loader's own folder until the load is decided."""
+        root = self._writing[1] if self._writing and self._writing[0] == seq else self.root
+        return f"{root}/{layer}/{table}/seq={seq}"
+
     def commits(self) -> DataFrame:
         """The load report of every committed batch."""
         if self.committed_seq() == 0:
@@ -152,7 +163,7 @@ class Warehouse:
         seq = self.committed_seq() if seq is None else seq
         if seq == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(layer, table)}/seq={seq}")
+        return self.spark.read.schema(schema).parquet(self.part(layer, table, seq))
 
     def appended(self, layer: str, table: str, seq: int | None = None) -> DataFrame:
         """An append-only table with the rows of commits up to ``seq``."""
@@ -164,9 +175,9 @@ class Warehouse:
         df = self.spark.read.schema(_with_seq(schema)).option("basePath", base).parquet(base)
         return df.where(F.col("seq") <= seq).drop("seq")
 
-    def staged(self, table: str, batch_ids: list[int]) -> DataFrame:
-        """The staged lines of some batches."""
-        schema, path = STAGE_TABLES[("stage", table)], self.path("stage", table)
+    def staged(self, table: str, batch_ids: list[int], root: str | None = None) -> DataFrame:
+        """The staged lines of some batches; ``root`` names the folder of a loader that hasn't loaded them yet."""
+        schema, path = STAGE_TABLES[("stage", table)], f"{root or self.root}/stage/{table}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         lines = self.spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -231,7 +242,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(f"{layer}.{table}")
 
     # ---------------------------------------------------------------------- staging
-    def stage(self, data_dir: str, batch_ids: list[int]) -> None:
+    def stage(self, data_dir: str, batch_ids: list[int], root: str | None = None) -> None:
         """Stage the landed lines of some batches as text, in one pass for all of them.
 
         A batch staged again replaces its earlier lines.
@@ -240,10 +251,10 @@ class Warehouse:
             lines = read_table(self.spark, data_dir, landed).where(F.col("batch_id").isin(batch_ids))
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGE_TABLES[("stage", table)].fields]
             (lines.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.path("stage", table)))
+             .partitionBy("batch_id").parquet(f"{root or self.root}/stage/{table}"))
 
-    def _staged_fingerprints(self, batch_ids: list[int]) -> dict[str, dict[int, tuple[int, str]]]:
-        return {t: batch_fingerprints(self.staged(t, batch_ids), STAGE_TABLES[("stage", t)]) for t in LANDED}
+    def _staged_fingerprints(self, batch_ids: list[int], root: str | None = None) -> dict[str, dict[int, tuple[int, str]]]:
+        return {t: batch_fingerprints(self.staged(t, batch_ids, root), STAGE_TABLES[("stage", t)]) for t in LANDED}
 
     def _check_landed(self, data_dir: str) -> None:
         """Raise if lines of a loaded batch changed since.
@@ -274,29 +285,47 @@ class Warehouse:
         row = self.commits().where(F.col("seq") == seq).first()
         return {k: int(row[k]) for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
 
-    def load_batch(self, batch: Batch, landed: dict, keys: dict | None = None) -> dict:
+    def load_batch(self, batch: Batch, landed: dict, loader: str) -> None:
         """Load one staged batch: dimensions, facts, mart, checks, then the commit.
 
-        ``landed`` is what the commit record says of the batch's landed lines; ``keys`` holds
-        the key maxima of the previous commit when the caller already knows them.
+        ``landed`` is what the commit record says of the batch's landed lines; ``loader`` names
+        the loader, in whose folder they are staged. If another one commits a batch as this
+        load first, that batch counts and this one is still to be loaded.
         """
-        keys = keys or self.key_maxima(batch.seq - 1)
+        own = f"{self.root}/_loaders/{loader}"
         manifest = self.spark.createDataFrame([(batch.batch_id, batch.load_ts)],
                                               "batch_id long, load_ts timestamp_ntz")
-        raw = self.staged("raw_transactions", [batch.batch_id])
+        raw, rfm = (self.staged(table, [batch.batch_id], own) for table in LANDED)
         before = prepared_before_imputation(raw, manifest, per_batch=True).persist()
+        self._writing = batch.seq, own
         try:
-            return self._load_prepared(batch, finish(before, per_batch=True, keep_lineage=True), landed, keys)
+            report = self._load_prepared(batch, finish(before, per_batch=True, keep_lineage=True), rfm, landed)
+            self._write(self.spark.createDataFrame([report], schemas.LOAD_REPORT).coalesce(1), f"{own}/_commits/seq={batch.seq}")
         finally:
+            self._writing = None
             before.unpersist()
+        write_once(self.spark, f"{self.root}/_decided/seq={batch.seq}", f"{loader} {batch.batch_id}")
+        self._put_in_place(batch.seq)
+
+    def _put_in_place(self, seq: int) -> None:
+        """Move what was decided to be load ``seq`` into place, or what is left of it; the commit record goes last."""
+        decided = read_text(self.spark, f"{self.root}/_decided/seq={seq}")
+        if decided is None:
+            return
+        loader, batch_id = decided.split()
+        for part in ([f"stage/{table}/batch_id={batch_id}" for table in LANDED]
+                     + [f"{layer}/{table}/seq={seq}" for layer, table in (*SNAPSHOT_TABLES, *APPEND_TABLES)]
+                     + [f"_commits/seq={seq}"]):
+            move_folder(self.spark, f"{self.root}/_loaders/{loader}/{part}", f"{self.root}/{part}")
+        self._seq = None
 
     def _snapshot_path(self, table: str, seq: int) -> str:
-        return f"{self.path('core', table)}/seq={seq}"
+        return self.part("core", table, seq)
 
-    def _load_prepared(self, batch: Batch, prepared: DataFrame, landed: dict, keys: dict) -> dict:
+    def _load_prepared(self, batch: Batch, prepared: DataFrame, rfm: DataFrame, landed: dict) -> dict:
+        """Write and check all that a batch adds to the tables; returns its load report."""
         seq, prev = batch.seq, batch.seq - 1
-        ts = F.lit(batch.load_ts).cast("timestamp_ntz")
-        rfm = self.staged("raw_rfm", [batch.batch_id])
+        ts, keys = F.lit(batch.load_ts).cast("timestamp_ntz"), self.key_maxima(prev)
         # Dimensions first, so that a fact never points at an unpublished key.
         self._write(self._next_products(prev, prepared, keys["max_product_id"]),
                     self._snapshot_path("dim_product", seq))
@@ -307,23 +336,21 @@ class Warehouse:
                                                start_key=keys["max_customer_sk"])
         self._write(customers, self._snapshot_path("dim_customer", seq))
         facts = self._new_facts(prev, prepared, batch, seq)
-        fact_path = f"{self.path('core', 'fact_transactions')}/seq={seq}"
+        fact_path = self.part("core", "fact_transactions", seq)
         self._write(facts, fact_path)
         facts = self.spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(fact_path)
         small_maxima = self._check_keys(seq, facts)
 
         # Publish the mart: the new core snapshots become its dimensions at commit; new sales and dates.
-        self._write(self._sales(facts, seq), f"{self.path('mart', 'fact_sales')}/seq={seq}")
-        self._write(self._new_dates(facts, prev), f"{self.path('mart', 'dim_date')}/seq={seq}")
+        self._write(self._sales(facts, seq), self.part("mart", "fact_sales", seq))
+        self._write(self._new_dates(facts, prev), self.part("mart", "dim_date", seq))
 
-        report = {
+        return {
             "batch_id": int(batch.batch_id), "load_ts": batch.load_ts, "seq": int(seq),
             **landed, "facts_prepared": prepared.count(), "facts_inserted": facts.count(), "versions_opened": opened,
             "max_product_id": small_maxima["product"], "max_branch_id": small_maxima["branch"],
             "max_customer_sk": keys["max_customer_sk"] + opened,
         }
-        self._commit([report])
-        return report
 
     def _commit(self, reports: list[dict]) -> None:
         """Write commit records. The last one carries the success marker that makes them count."""
@@ -396,11 +423,11 @@ class Warehouse:
         seen = existing.join(prepared.select("transaction_id"), "transaction_id", "left_semi")
         fresh = prepared.join(seen, "transaction_id", "left_anti")
         products = self.spark.read.schema(schemas.DIM_PRODUCT).parquet(
-            f"{self.path('core', 'dim_product')}/seq={seq}").select("product_id", "product_name")
+            self._snapshot_path("dim_product", seq)).select("product_id", "product_name")
         branches = self.spark.read.schema(schemas.DIM_BRANCH).parquet(
-            f"{self.path('core', 'dim_branch')}/seq={seq}").select("branch_id", *schemas.BRANCH_KEY)
+            self._snapshot_path("dim_branch", seq)).select("branch_id", *schemas.BRANCH_KEY)
         current = (self.spark.read.schema(schemas.DIM_CUSTOMER)
-                   .parquet(f"{self.path('core', 'dim_customer')}/seq={seq}")
+                   .parquet(self._snapshot_path("dim_customer", seq))
                    .where("is_current")
                    .select("customer_id", "customer_sk", F.col("valid_from").alias("customer_valid_from")))
         current = current.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -421,7 +448,7 @@ class Warehouse:
         ``keep`` names columns of the facts to carry along.
         """
         branches = self.spark.read.schema(schemas.DIM_BRANCH).parquet(
-            f"{self.path('core', 'dim_branch')}/seq={seq}")
+            self._snapshot_path("dim_branch", seq))
         geo = schemas.GEO_COLUMNS + ["lat", "lon"]
         b = branches.select("branch_id", *[F.col(c).alias(f"_b_{c}") for c in geo])
         s = (facts.where((F.col("transaction_status") == "Completed") & F.col("customer_sk").isNotNull())
@@ -518,23 +545,31 @@ class Warehouse:
         Batches with a commit record are skipped, so running the load again changes nothing
         and a run stopped after any batch resumes with the next one. If lines of a loaded batch
         changed since, it raises ``IntegrityError``. With ``backfill=True``, an empty warehouse
-        is loaded set-based in one pass.
+        is loaded set-based in one pass. Without it, others may load at the same time: they may
+        do the same work twice, but each batch is committed once.
         """
+        self._seq = None
+        self._put_in_place(self.committed_seq() + 1)  # of a loader that stopped
         if self.committed_seq() < self.backfill_target() or backfill and self.committed_seq() == 0:
             return self.backfill(data_dir)
         until = _landed_until(self.spark, data_dir)
         self._check_landed(data_dir)
-        done = self.committed_batches()
-        pending = [rec for rec in load_plan(self._manifest(data_dir)) if rec["batch_id"] not in done]
-        if not pending:
+        plan = load_plan(self._manifest(data_dir))
+
+        def pending() -> list:
+            done = self.committed_batches()
+            return [rec for rec in plan if rec["batch_id"] not in done]
+        if not (left := pending()):
             return self.commits()
-        ids = [int(rec["batch_id"]) for rec in pending]
-        self.stage(data_dir, ids)
-        landed, keys = self._staged_fingerprints(ids), None
-        for seq, rec in enumerate(pending, self.committed_seq() + 1):
-            report = self.load_batch(Batch(rec["batch_id"], rec["load_ts"], seq),
-                                     _landed_part(landed, int(rec["batch_id"]), until), keys)
-            keys = {k: report[k] for k in ("max_product_id", "max_branch_id", "max_customer_sk")}
+        ids, loader = [int(rec["batch_id"]) for rec in left], uuid.uuid4().hex
+        own = f"{self.root}/_loaders/{loader}"
+        self.stage(data_dir, ids, own)
+        landed = self._staged_fingerprints(ids, own)
+        while left:
+            batch = Batch(int(left[0]["batch_id"]), left[0]["load_ts"], self.committed_seq() + 1)
+            self.load_batch(batch, _landed_part(landed, batch.batch_id, until), loader)
+            left = pending()
+        remove_folder(self.spark, own)  # what it staged or loaded in vain
         return self.commits()
 
 
@@ -596,7 +631,7 @@ def build_dim_date(dates: DataFrame) -> DataFrame:
         F.dayofweek(d).isin(1, 7).alias("is_weekend"))
 
 
-FORMAT = 2  # raise it when stored tables change their layout or meaning: they are then loaded anew
+FORMAT = 3  # raise it when stored tables change their layout or meaning: they are then loaded anew
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, fresh: str | None = None) -> Warehouse:

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,60 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What a small text file says (None if it doesn't exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, whole and in one step, unless it exists: of several writers the first wins."""
+    jvm = spark.sparkContext._jvm
+    hpath, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}-{uuid.uuid4().hex}"))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.getScheme() == "file":  # where a rename would replace the file
+        try:
+            os.link(draft.toUri().getPath(), hpath.toUri().getPath())
+        except FileExistsError:
+            pass
+    else:
+        fs.rename(draft, hpath)
+    fs.delete(draft, False)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder in one step. Nothing happens if it is gone, moved by another process, or the target exists."""
+    jvm = spark.sparkContext._jvm
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(old) or fs.exists(new):
+        return
+    fs.mkdirs(new.getParent())
+    try:
+        moved = fs.rename(old, new)
+    except Py4JJavaError:
+        moved = False
+    if not moved and not fs.exists(new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def completed_write(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
