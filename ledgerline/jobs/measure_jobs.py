@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import affinity
+from ..plans import affinity, customer_flows
 from ..plans import measures as M
 from ..plans.warehouse import loaded_warehouse
 from ..sources.tables import read_table
@@ -31,6 +31,18 @@ def qoq_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.qoq_revenue_growth(_mart(spark, data_dir)[0])
 
 
+def quarterly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in revenue by customers won, returned, growing, shrinking and lost."""
+    return customer_flows.revenue_bridge(_mart(spark, data_dir)[0])
+
+
+def segment_flow_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' moves between RFM segments from quarter to quarter, up to the latest load."""
+    wh = loaded_warehouse(spark, data_dir)
+    latest = wh.commits().agg({"load_ts": "max"}).first()[0]
+    return customer_flows.segment_flow(wh.table("core", "fact_transactions"), latest)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.segment_summary(*_mart(spark, data_dir))
 
