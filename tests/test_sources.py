@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from ledgerline import schemas
 from ledgerline.sources import database, files
+from ledgerline.sources.tables import read_table
 
 
 def test_csv_round_trip_by_header_name(spark, tmp_path):
@@ -47,3 +48,16 @@ def test_database_replace_round_trip(spark, tmp_path):
     database.replace_table(second, url, "monthly")
     back = database.read_table(spark, url, "monthly").collect()
     assert [(r["MONTH"] if "MONTH" in r else r["month"], r[1]) for r in back] == [("2024-03", 3)]
+
+
+def test_tasks_read_few_file_bytes_unless_the_session_says_otherwise(spark, tmp_path):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.range(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    try:
+        spark.conf.unset(name)
+        assert read_table(spark, str(tmp_path), "numbers").count() == 3 and spark.conf.get(name) == "16m"
+        spark.conf.set(name, "1g")
+        assert read_table(spark, str(tmp_path), "numbers").count() == 3 and spark.conf.get(name) == "1g"
+    finally:
+        spark.conf.set(name, before)
