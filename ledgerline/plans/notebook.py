@@ -28,10 +28,11 @@ from ..functions import categories as cat
 from ..functions import parsing as P
 from ..functions import rfm as R
 from ..operators.columns import map_labels, scale_units
+from ..operators.fingerprint import row_digest
 from ..operators.quantiles import box_stats, group_medians, tertile_edges, approx_tertile_edges, tier_by_edges
 from ..operators.ranking import (first_rows, global_row_number, line_position,
                                  row_numbers_within, stable_hash_unit)
-from ..session import checkpointed
+from ..session import checkpointed, stored
 from ..sources.tables import with_load_order
 from .prepare import conform_lines
 
@@ -39,6 +40,8 @@ CLEAN_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "product_n
                  "price", "payment_method", "transaction_status", "is_refund", "price_category",
                  "total_amount", "value_tier", "transaction_day_of_week"]
 
+PARSED_COLUMNS = CLEAN_COLUMNS[:-3]  # what parsing gives; the last three are worked out later
+
 TEXT_COLUMNS = [c for c in schemas.TX_DATA_COLUMNS if c not in ("lat", "lon")]
 
 
@@ -72,7 +75,7 @@ def deduplicate(parsed: DataFrame) -> DataFrame:
 
 def exact_duplicates_dropped(parsed: DataFrame) -> DataFrame:
     """One row: lines and the number of exact duplicates rule 4 drops (a refund is no copy of its sale)."""
-    distinct = parsed.groupBy(*schemas.TX_DATA_COLUMNS, "is_refund").agg(F.count(F.lit(1)).alias("n"))
+    distinct = parsed.groupBy(row_digest(*schemas.TX_DATA_COLUMNS, "is_refund").alias("line")).agg(F.count(F.lit(1)).alias("n"))
     return distinct.agg(F.sum("n").cast("long").alias("lines"),
                         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("exact_duplicates_dropped"))
 
@@ -80,12 +83,13 @@ def exact_duplicates_dropped(parsed: DataFrame) -> DataFrame:
 def impute_prices(df: DataFrame) -> DataFrame:
     """Rule 5: raw-name median, then the overall median of the filled prices.
 
-    The raw-name medians have one row per distinct raw product spelling and are joined
-    with a shuffle join (dirty spellings are not a bounded list). The overall median is a
-    single value, attached as a scalar subquery.
+    The raw-name medians have one row per distinct raw product spelling, which is not a
+    bounded list. They are stored first, so that Spark knows their size when it plans the join
+    and moves the lines only if there are too many medians to broadcast. The overall median
+    is a single value, attached as a scalar subquery.
     """
     named = df.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
-    med = group_medians(named, "price", ["product_name"], "_m").select("product_name", "_m")
+    med = stored(group_medians(named, "price", ["product_name"], "_m").select("product_name", "_m"), "medians")
     step1 = (df.join(med, "product_name", "left")
              .withColumn("_price", F.coalesce(F.col("price").cast("decimal(13,3)"), F.col("_m")))
              .drop("_m"))
@@ -110,14 +114,15 @@ def standardise(df: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame, load_batches: DataFrame) -> DataFrame:
     """The cleaned analysis table (one row per kept line; see the module rules).
 
-    The deduplicated rows are checkpointed, because the price imputation reads them twice
-    (per-name medians, then the overall median of the filled prices); the table before
-    tiering is checkpointed too, because the tertile edges are an aggregate over it and the
-    final projection reads it again.
+    Only the columns that the table is made of are deduplicated. These rows are stored,
+    because the price imputation reads them twice (per-name medians, then the overall median of
+    the filled prices); the table before tiering is stored too, because the tertile edges are
+    an aggregate over it and the final projection reads it again.
     """
-    rows = checkpointed(deduplicate(parse_lines(raw, load_batches)))
+    lines = parse_lines(raw, load_batches).select(*PARSED_COLUMNS, "load_seq", "line_no")
+    rows = stored(deduplicate(lines).select(*PARSED_COLUMNS), "deduplicated")
     pre = standardise(impute_prices(rows))
-    pre = checkpointed(pre.select(*[c for c in CLEAN_COLUMNS if c != "value_tier"]))
+    pre = stored(pre.select(*[c for c in CLEAN_COLUMNS if c != "value_tier"]), "untiered")
     edges = tertile_edges(pre, "total_amount")
     tier = tier_by_edges("total_amount", edges.select("edge1").scalar(), edges.select("edge2").scalar())
     return pre.withColumn("value_tier", tier).select(*CLEAN_COLUMNS)

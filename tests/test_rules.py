@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import notebook as nb
 from ledgerline.plans.prepare import prepare_facts
 
@@ -80,3 +82,10 @@ def test_tied_amounts_with_cents_are_all_low(spark):
     rows = [tx(1, i, f"T{i}", "2024-01-01", "C1", "Laptop", "1", "15.12") for i in range(1, 6)]
     clean = nb.clean_transactions(*_frames(spark, rows))
     assert {r["value_tier"]: r["lines"] for r in nb.tier_edges_table(clean).collect()} == {"Low": 5, "Medium": 0, "High": 0}
+
+
+def test_missing_prices_are_filled_without_moving_the_lines(spark):
+    lines = spark.createDataFrame([("Laptop", 10), ("Laptop", None), ("Tab", None)], "product_name string, price int")
+    filled = nb.impute_prices(lines.withColumn("price", F.col("price").cast("decimal(12,2)")))
+    assert "SortMergeJoin" not in filled._jdf.queryExecution().sparkPlan().toString()
+    assert sorted((r["product_name"], int(r["price"])) for r in filled.collect()) == [("Laptop", 10), ("Laptop", 10), ("Tab", 10)]
