@@ -9,6 +9,7 @@ from .. import schemas
 from ..functions import categories as cat
 from ..functions import parsing as P
 from ..operators import profiling
+from ..operators.fingerprint import row_digest
 from ..sources.tables import read_table
 from .warehouse_jobs import prepare_facts
 
@@ -60,15 +61,14 @@ def category_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct data-column combinations and duplicates per batch and overall.
 
-    Grouping on all 16 data columns treats NULLs as equal and compares text exactly; the
-    per-group counts are combined map-side, so repeated lines shrink before the shuffle.
+    Lines are grouped by a digest of all 16 data columns, which treats NULLs as equal and
+    compares text exactly, so that only the digests are shuffled.
     """
     raw = read_table(spark, data_dir, "raw_transactions")
-    data = schemas.TX_DATA_COLUMNS
-    groups = raw.groupBy("batch_id", *data).agg(F.count(F.lit(1)).alias("n"))
+    groups = raw.groupBy("batch_id", row_digest(*schemas.TX_DATA_COLUMNS).alias("line")).agg(F.count(F.lit(1)).alias("n"))
     per_batch = groups.groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("distinct_lines"))
-    overall = (groups.groupBy(*data).agg(F.sum("n").alias("n"))
+    overall = (groups.groupBy("line").agg(F.sum("n").alias("n"))
                .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
                     F.count(F.lit(1)).cast("long").alias("distinct_lines"))
                .select(F.lit(None).cast("long").alias("batch_id"), "lines", "distinct_lines"))

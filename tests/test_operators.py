@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse_jobs import overlapping_version_pairs
+from ledgerline.operators.fingerprint import row_digest
 from ledgerline.operators.quantiles import box_stats
 from ledgerline.operators.ranking import first_per_key, first_rows, global_row_number
 
@@ -104,3 +105,9 @@ def test_exact_quantiles_match_numpy_and_spark(spark):
     assert exact_quantiles(df.where("v is null"), "v", ps).count() == 0
     tied = exact_quantiles(spark.createDataFrame([(15.12,)] * 5 + [(20.0,)], "v double"), "v", [1 / 3, 2 / 3]).first()
     assert (tied["q0"], tied["q1"]) == (15.12, 15.12)
+
+
+def test_row_digests_are_equal_for_equal_rows_only(spark):
+    rows = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("", None), (None, None), (None, None), ("1:a", "-")]
+    df = spark.createDataFrame(rows, "x string, y string").select("x", "y", row_digest("x", "y").alias("d"))
+    assert df.select("d").distinct().count() == df.select("x", "y").distinct().count() == 7
