@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse_jobs import RELOAD_TABLES, integrity_checks, quarantine
 from ledgerline.operators.fingerprint import table_fingerprint
+from ledgerline.plans.backfill import backfill_facts
+from ledgerline.plans.prepare import prepare_facts
 from ledgerline.plans.warehouse import IntegrityError, Warehouse, loaded_warehouse
 
 from landed import batches, rfm, tx, write_tables
@@ -196,3 +198,15 @@ def test_mart_dimensions_are_published_in_the_catalog(spark, loaded, landing, tm
         assert spark.table("mart.dim_customer").count() == wh.table("core", "dim_customer").count()
     assert {r["product_name"] for r in spark.table("mart.dim_product").collect()} == {"Laptop", "Other", "Tablet"}
     assert spark.table("mart.dim_branch").count() == spark.table("mart.branch").count() > 0
+
+
+def test_backfilled_facts_find_their_branch_without_a_shuffle(spark, tmp_path):
+    write_tables(spark, str(tmp_path / "data"), [tx(1, 1, "T1", "2024-01-05", "C1", "Laptop", "1", "10")], [rfm(1, 1, "C1", "Low")], batches(1))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load(str(tmp_path / "data"), backfill=True)
+    raw, manifest = (spark.read.parquet(str(tmp_path / f"data/{name}.parquet")) for name in ("raw_transactions", "load_batches"))
+    facts = backfill_facts(prepare_facts(raw, manifest, per_batch=True, keep_lineage=True), manifest,
+                           *(wh.table("core", name) for name in ("dim_customer", "dim_product", "dim_branch")))
+    joins = [line for line in facts._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [" in line and "department" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert [(r["transaction_id"], r["first_batch_id"], r["branch_id"]) for r in facts.collect()] == [("T1", 1, 1)]
