@@ -69,3 +69,11 @@ def test_first_writer_wins(spark, tmp_path):
         seen = list(writers.map(lambda n: write_once(spark, path, f"writer {n}") or read_text(spark, path), range(24)))
     assert len(set(seen)) == 1 and seen[0].startswith("writer ")
     assert read_text(spark, f"{path}0") is None and subfolders(spark, f"{tmp_path}/decided") == []
+
+
+def test_all_batches_are_prepared_in_one_pass(spark, landing, alone, tmp_path, monkeypatch):
+    real, calls = warehouse.finish, []
+    monkeypatch.setattr(warehouse, "finish", lambda *args, **options: calls.append(args) or real(*args, **options))
+    wh = Warehouse(spark, str(tmp_path))
+    wh.load(landing)
+    assert len(calls) == 1 and contents(wh) == alone
