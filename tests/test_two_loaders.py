@@ -77,3 +77,27 @@ def test_all_batches_are_prepared_in_one_pass(spark, landing, alone, tmp_path, m
     wh = Warehouse(spark, str(tmp_path))
     wh.load(landing)
     assert len(calls) == 1 and contents(wh) == alone
+
+
+@pytest.mark.parametrize("step, after", [("write_once", 0), ("move_folder", 0), ("move_folder", 5), ("move_folder", 8)])
+def test_another_loader_goes_on_where_a_set_based_load_stopped(spark, landing, alone, tmp_path, monkeypatch, step, after):
+    real, calls = getattr(warehouse, step), []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) > after:
+            raise KeyboardInterrupt
+        return real(*args)
+    wh = Warehouse(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse, step, stops)
+        wh.load(landing, backfill=True)
+    assert Warehouse(spark, wh.root).committed_seq() == 0
+    Warehouse(spark, wh.root).load(landing, backfill=True)
+    assert contents(wh) == alone
+
+
+def test_two_loaders_do_not_load_batch_by_batch(spark, landing, monkeypatch):
+    calls = []
+    monkeypatch.setattr(Warehouse, "load_batch", lambda *args: calls.append(args))
+    assert parallel_batch_load(spark, landing).count() == 2 and not calls
