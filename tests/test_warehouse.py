@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs.warehouse_jobs import RELOAD_TABLES, integrity_checks, quarantine
 from ledgerline.operators.fingerprint import table_fingerprint
-from ledgerline.plans.backfill import backfill_facts
+from ledgerline.plans.backfill import backfill_facts, first_arrivals
 from ledgerline.plans.prepare import prepare_facts
 from ledgerline.plans.warehouse import IntegrityError, Warehouse, loaded_warehouse
 
@@ -210,3 +210,12 @@ def test_backfilled_facts_find_their_branch_without_a_shuffle(spark, tmp_path):
     joins = [line for line in facts._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [" in line and "department" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
     assert [(r["transaction_id"], r["first_batch_id"], r["branch_id"]) for r in facts.collect()] == [("T1", 1, 1)]
+
+
+def test_repeated_ids_are_dropped_without_moving_the_rows(spark):
+    rows = spark.createDataFrame([("T1", 1, "a"), ("T1", 2, "b"), ("T2", 2, "c"), ("T1", 4, "d")],
+                                 "transaction_id string, load_seq long, product_name string")
+    first = first_arrivals(rows)
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+    assert sorted(map(tuple, first.collect())) == [("T1", 1, "a"), ("T2", 2, "c")]
