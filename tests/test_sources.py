@@ -61,3 +61,19 @@ def test_tasks_read_few_file_bytes_unless_the_session_says_otherwise(spark, tmp_
         assert read_table(spark, str(tmp_path), "numbers").count() == 3 and spark.conf.get(name) == "1g"
     finally:
         spark.conf.set(name, before)
+
+
+def test_tasks_write_several_batches_side_by_side_unless_the_session_says_otherwise(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.range(100, numPartitions=1).selectExpr("id", "id % 20 AS batch_id").write.parquet(f"{tmp_path}/lines.parquet")
+    try:
+        for own, used in ((None, "16"), ("3", "3")):  # both fewer than there are batches
+            spark.conf.set(name, own) if own else spark.conf.unset(name)
+            lines = read_table(spark, str(tmp_path), "lines")
+            assert spark.conf.get(name) == used
+            lines.write.partitionBy("batch_id").parquet(f"{tmp_path}/by-batch-{used}")
+            back = spark.read.parquet(f"{tmp_path}/by-batch-{used}")
+            assert sorted(map(tuple, back.select("id", "batch_id").collect())) == [(i, i % 20) for i in range(100)]
+    finally:
+        spark.conf.set(name, before)
